@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liveplex.operators import activity as A
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
 from liveplex.sources import logs as L
@@ -109,3 +110,55 @@ def nick_last_seen(spark: SparkSession, base: str) -> DataFrame:
 
 def shared_nicknames(spark: SparkSession, base: str) -> DataFrame:
     return N.shared_nicknames(chats(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# Activity reports
+# ---------------------------------------------------------------------------
+
+def broadcast_summary(spark: SparkSession, base: str) -> DataFrame:
+    return A.broadcast_summary(chats(spark, base), gifts(spark, base))
+
+
+def top_gift_senders(spark: SparkSession, base: str) -> DataFrame:
+    return A.top_gift_senders(gifts(spark, base), 10)
+
+
+def daily_broadcaster_gifts(spark: SparkSession, base: str) -> DataFrame:
+    return A.daily_broadcaster_gifts(gifts(spark, base))
+
+
+def peak_chat_minute(spark: SparkSession, base: str) -> DataFrame:
+    return A.peak_chat_minute(chats(spark, base))
+
+
+def gift_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return A.gift_conversion(chats(spark, base), gifts(spark, base))
+
+
+def gift_reply_delay(spark: SparkSession, base: str) -> DataFrame:
+    return A.gift_reply_delay(chats(spark, base), gifts(spark, base))
+
+
+def viewer_loyalty(spark: SparkSession, base: str) -> DataFrame:
+    return A.viewer_loyalty(chats(spark, base))
+
+
+def viewer_chat_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return A.viewer_chat_sessions(chats(spark, base))
+
+
+def nick_spans(spark: SparkSession, base: str) -> DataFrame:
+    return A.nick_spans(chats(spark, base))
+
+
+def late_line_report(spark: SparkSession, base: str) -> DataFrame:
+    return A.late_lines(chats(spark, base))
+
+
+def chat_line_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return A.chat_line_dedup(chat_log(spark, base))
+
+
+def field_value_counts(spark: SparkSession, base: str) -> DataFrame:
+    return A.field_value_counts(chat_log(spark, base))

@@ -148,6 +148,118 @@ SELECT user_nick, count(DISTINCT user_id) AS n_users, min(chat_now) AS first_ms,
 FROM valid_chat GROUP BY user_nick HAVING count(DISTINCT user_id) >= 2
 """
 
+BROADCAST_SUMMARY_SQL = with_(VALID_CHAT, VALID_GIFT) + """
+, c AS (SELECT bj_id, b_start_time, count(*) n_chat_lines, count(DISTINCT user_id) n_chatters,
+               min(chat_now) first_chat, max(chat_now) last_chat FROM valid_chat GROUP BY ALL),
+  g AS (SELECT bj_id, b_start_time, count(*) n_gifts, count(DISTINCT user_id) n_gifters,
+               sum(balloon_num)::BIGINT balloons FROM valid_gift GROUP BY ALL)
+SELECT coalesce(c.bj_id, g.bj_id) AS bj_id, coalesce(c.b_start_time, g.b_start_time) AS b_start_time,
+       coalesce(n_chat_lines, 0) n_chat_lines, coalesce(n_chatters, 0) n_chatters,
+       coalesce(n_gifts, 0) n_gifts, coalesce(n_gifters, 0) n_gifters, coalesce(balloons, 0) balloons,
+       first_chat, last_chat
+FROM c FULL OUTER JOIN g ON c.bj_id = g.bj_id AND c.b_start_time = g.b_start_time
+"""
+
+TOP_GIFT_SENDERS_SQL = with_(VALID_GIFT) + """
+SELECT bj_id, b_start_time, CAST(rank AS INTEGER) AS rank, user_id, balloons FROM (
+  SELECT bj_id, b_start_time, user_id, balloons,
+         row_number() OVER (PARTITION BY bj_id, b_start_time ORDER BY balloons DESC, user_id) AS rank
+  FROM (SELECT bj_id, b_start_time, user_id, sum(balloon_num)::BIGINT balloons
+        FROM valid_gift GROUP BY ALL)
+) WHERE rank <= 10
+"""
+
+DAILY_BROADCASTER_GIFTS_SQL = with_(VALID_GIFT) + """
+SELECT bj_id, CAST(epoch_ms(now_time) AS DATE) AS day, count(*) n_gifts,
+       sum(balloon_num)::BIGINT balloons, count(DISTINCT user_id) n_senders
+FROM valid_gift GROUP BY ALL
+"""
+
+PEAK_CHAT_MINUTE_SQL = with_(VALID_CHAT) + """
+SELECT bj_id, b_start_time, arg_max(minute_start, (n, -minute_start)) AS minute_start,
+       max(n) AS n_lines
+FROM (SELECT bj_id, b_start_time, chat_now - (chat_now % 60000) AS minute_start, count(*) n
+      FROM valid_chat GROUP BY ALL)
+GROUP BY bj_id, b_start_time
+"""
+
+GIFT_CONVERSION_SQL = with_(VALID_CHAT, VALID_GIFT) + """
+, c AS (SELECT DISTINCT bj_id, b_start_time, user_id FROM valid_chat),
+  g AS (SELECT DISTINCT bj_id, b_start_time, user_id FROM valid_gift)
+SELECT c.bj_id, c.b_start_time, count(*) n_chatters, count(g.user_id) n_gifting,
+       count(g.user_id) / count(*) AS share
+FROM c LEFT JOIN g USING (bj_id, b_start_time, user_id) GROUP BY c.bj_id, c.b_start_time
+"""
+
+GIFT_REPLY_DELAY_SQL = with_(VALID_CHAT, VALID_GIFT) + """
+SELECT g.file_name, g.line_no,
+       arg_min(c.chat_text, (c.chat_now, c.file_name, c.line_no)) AS reply_text,
+       min(c.chat_now) - g.now_time AS delay_ms
+FROM valid_gift g LEFT JOIN valid_chat c
+  ON c.bj_id = g.bj_id AND c.b_start_time = g.b_start_time AND c.user_id = g.user_id
+ AND c.chat_now >= g.now_time
+GROUP BY g.file_name, g.line_no, g.now_time
+"""
+
+VIEWER_LOYALTY_SQL = with_(VALID_CHAT) + """
+SELECT user_id, sum(n)::BIGINT n_lines, count(*) n_broadcasters,
+       arg_min(bj_id, (-n, bj_id)) top_bj_id, max(n) top_lines
+FROM (SELECT user_id, bj_id, count(*) n FROM valid_chat GROUP BY ALL) GROUP BY user_id
+"""
+
+VIEWER_CHAT_SESSIONS_SQL = with_(VALID_CHAT) + """
+SELECT bj_id, b_start_time, user_id, CAST(session_no AS INTEGER) session_no,
+       min(chat_now) first_ms, max(chat_now) last_ms, count(*) n_lines
+FROM (
+  SELECT *, sum(brk) OVER (PARTITION BY bj_id, b_start_time, user_id
+                           ORDER BY chat_now, file_name, line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM (SELECT *, CASE WHEN lag(chat_now) OVER w IS NULL OR chat_now - lag(chat_now) OVER w > 600000
+                       THEN 1 ELSE 0 END AS brk
+        FROM valid_chat
+        WINDOW w AS (PARTITION BY bj_id, b_start_time, user_id ORDER BY chat_now, file_name, line_no))
+) GROUP BY ALL
+"""
+
+NICK_SPANS_SQL = with_(VALID_CHAT) + """
+SELECT user_id, CAST(span_no AS INTEGER) span_no, any_value(user_nick) user_nick,
+       min(chat_now) first_ms, max(chat_now) last_ms, count(*) n_lines
+FROM (
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY chat_now, file_name, line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span_no
+  FROM (SELECT *, CASE WHEN lag(user_nick) OVER w IS NULL OR lag(user_nick) OVER w <> user_nick
+                       THEN 1 ELSE 0 END AS brk
+        FROM valid_chat WINDOW w AS (PARTITION BY user_id ORDER BY chat_now, file_name, line_no))
+) GROUP BY user_id, span_no
+"""
+
+LATE_LINE_REPORT_SQL = with_(VALID_CHAT) + """
+SELECT file_name, line_no, chat_now, CAST(late AS INTEGER) AS late_hours FROM (
+  SELECT file_name, line_no, chat_now,
+         epoch(strptime(regexp_extract(file_name, '_([0-9]{10})\\.[^/]*$', 1), '%Y%m%d%H'))::BIGINT // 3600
+         - chat_now // 3600000 AS late
+  FROM valid_chat) WHERE late >= 1
+"""
+
+CHAT_LINE_DEDUP_SQL = with_(VALID_CHAT) + """
+SELECT arg_min(l.file_name, (l.file_name, l.line_no)) AS file_name,
+       arg_min(l.line_no, (l.file_name, l.line_no)) AS line_no,
+       l.bj_id, any_value(v.b_start_time) b_start_time, l.user_id, l.user_nick, l.chat_text,
+       any_value(v.chat_now) chat_now, CAST(count(*) AS INTEGER) copies
+FROM chat_log l JOIN valid_chat v ON v.file_name = l.file_name AND v.line_no = l.line_no
+GROUP BY l.bj_id, l.bj_name, l.b_title, l.b_start_time, l.all_viewer, l.pc_viewer, l.mobile_viewer,
+         l.relay_viewer, l.total_viewer, l.user_titles, l.user_id, l.login_index, l.user_nick,
+         l.is_mobile, l.userflag, l.grade, l.chat_text, l.chat_now, l.version, l.up_count
+"""
+
+FIELD_VALUE_COUNTS_SQL = """
+SELECT value, count(*) AS n FROM (
+  SELECT unnest([bj_id, bj_name, b_title, b_start_time, all_viewer, pc_viewer, mobile_viewer,
+                 relay_viewer, total_viewer, user_titles, user_id, login_index, user_nick,
+                 is_mobile, userflag, grade, chat_text, chat_now, version, up_count]) AS value
+  FROM chat_log) WHERE value IS NOT NULL GROUP BY value
+"""
+
 ORACLES = {
     "messages_while_nick": MESSAGES_WHILE_NICK_SQL,
     "messages_while_nick_closed": MESSAGES_WHILE_NICK_CLOSED_SQL,
@@ -158,4 +270,16 @@ ORACLES = {
     "nick_index_lookup": NICK_INDEX_LOOKUP_SQL,
     "nick_last_seen": NICK_LAST_SEEN_SQL,
     "shared_nicknames": SHARED_NICKNAMES_SQL,
+    "broadcast_summary": BROADCAST_SUMMARY_SQL,
+    "top_gift_senders": TOP_GIFT_SENDERS_SQL,
+    "daily_broadcaster_gifts": DAILY_BROADCASTER_GIFTS_SQL,
+    "peak_chat_minute": PEAK_CHAT_MINUTE_SQL,
+    "gift_conversion": GIFT_CONVERSION_SQL,
+    "gift_reply_delay": GIFT_REPLY_DELAY_SQL,
+    "viewer_loyalty": VIEWER_LOYALTY_SQL,
+    "viewer_chat_sessions": VIEWER_CHAT_SESSIONS_SQL,
+    "nick_spans": NICK_SPANS_SQL,
+    "late_line_report": LATE_LINE_REPORT_SQL,
+    "chat_line_dedup": CHAT_LINE_DEDUP_SQL,
+    "field_value_counts": FIELD_VALUE_COUNTS_SQL,
 }
