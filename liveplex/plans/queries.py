@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from liveplex.operators import activity as A
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
+from liveplex.operators import payload_tables as P
+from liveplex.operators import views as V
+from liveplex.plans import jobs as J
 from liveplex.sources import logs as L
 
 
@@ -162,3 +165,300 @@ def chat_line_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 def field_value_counts(spark: SparkSession, base: str) -> DataFrame:
     return A.field_value_counts(chat_log(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# Ingest, cell loads and exports
+# ---------------------------------------------------------------------------
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    from liveplex.session import work_dir
+    return work_dir(spark, name)
+
+
+def chat_log_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Typed chat events, written as Parquet beside the quarantine and read back."""
+    return J.ingest_chats(spark, chat_log(spark, base), _scratch(spark, "chat-ingest"))
+
+
+def chat_log_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    out = _scratch(spark, "chat-ingest")
+    J.ingest_chats(spark, chat_log(spark, base), out)
+    return L.read_quarantine(spark, out)
+
+
+def gift_log_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return J.ingest_gifts(spark, gift_log(spark, base), _scratch(spark, "gift-ingest"))
+
+
+def gift_log_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    out = _scratch(spark, "gift-ingest")
+    J.ingest_gifts(spark, gift_log(spark, base), out)
+    return L.read_quarantine(spark, out)
+
+
+def chat_cells_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the chat log into a cell table partitioned by family; read it back."""
+    return J.load_chat_cells(spark, chat_log(spark, base), _scratch(spark, "chat-cells"))
+
+
+def gift_cells_load(spark: SparkSession, base: str) -> DataFrame:
+    return J.load_gift_cells(spark, gift_log(spark, base), _scratch(spark, "gift-cells"))
+
+
+def chat_cells(spark: SparkSession, base: str, buckets: int = 1) -> DataFrame:
+    """Chat cells computed from the folder's chat log (not persisted)."""
+    return C.chat_cells(chats(spark, base), buckets)
+
+
+def gift_cells(spark: SparkSession, base: str, buckets: int = 1) -> DataFrame:
+    return C.gift_cells(gifts(spark, base), buckets)
+
+
+def gift_cell_totals(spark: SparkSession, base: str) -> DataFrame:
+    return C.gift_cell_totals(gifts(spark, base))
+
+
+def gift_cell_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return C.gift_cell_conflicts(gifts(spark, base))
+
+
+def cell_family_counts(spark: SparkSession, base: str) -> DataFrame:
+    return C.family_counts(chat_cells(spark, base))
+
+
+def concat_messages(spark: SparkSession, base: str) -> DataFrame:
+    return C.concat_messages(chat_cells(spark, base))
+
+
+def chat_export(spark: SparkSession, base: str) -> DataFrame:
+    return J.export_chats(spark, chat_log(spark, base), _scratch(spark, "chat-export"))
+
+
+def gift_export(spark: SparkSession, base: str) -> DataFrame:
+    return J.export_gifts(spark, gift_log(spark, base), _scratch(spark, "gift-export"))
+
+
+def cell_bucket_layout(spark: SparkSession, base: str, buckets: int = 12) -> DataFrame:
+    """Cells laid out one partition per salt bucket; one report row per bucket."""
+    return C.bucket_layout_report(C.cluster_cells(chat_cells(spark, base, buckets), buckets))
+
+
+def cell_keys_local_time(spark: SparkSession, base: str, buckets: int = 5,
+                         tz: str = "Asia/Seoul") -> DataFrame:
+    """Salted row keys of every broadcaster millisecond, key time in ``tz``."""
+    from liveplex.functions.keys import key_time, row_key, salt_bucket
+    ms = (chats(spark, base).select("bj_id", F.col("b_start_time").cast("string").alias("family"),
+                                    F.col("chat_now").alias("ts")).distinct())
+    bucket = salt_bucket("bj_id", "family", buckets)
+    return ms.select("bj_id", "family", "ts", bucket.alias("bucket"),
+                     row_key(bucket, "bj_id", key_time("ts", tz)).alias("key"))
+
+
+def cell_table_create_once(spark: SparkSession, base: str) -> DataFrame:
+    """Create the managed cell table; a second create must fail and change nothing."""
+    from liveplex.plans import tables as TB
+    root = _scratch(spark, "cell-db")
+    db = "liveplex_cells_" + root.rsplit("-", 1)[-1]
+    TB.fresh_database(spark, db, root)
+    cells = chat_cells(spark, base)
+    TB.create_cell_table(cells, f"{db}.chat_cells")
+    try:
+        TB.create_cell_table(cells, f"{db}.chat_cells")
+    except Exception:
+        pass
+    else:
+        raise RuntimeError("creating an existing cell table did not fail")
+    return spark.table(f"{db}.chat_cells").select(*C.CHAT_CELL_COLUMNS)
+
+
+def first_family_day(spark: SparkSession, base: str) -> str:
+    """The UTC day of the earliest broadcast start (a reload parameter)."""
+    row = (chats(spark, base).agg(F.min("b_start_time").alias("s"))
+           .select(F.date_format(F.to_date(F.timestamp_millis("s")), "yyyy-MM-dd")).first())
+    return row[0]
+
+
+def cell_partition_reload(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    """Full load, then reload only the families whose broadcast started on ``day``."""
+    from liveplex.plans import tables as TB
+    day = day or first_family_day(spark, base)
+    out = _scratch(spark, "chat-cells-reload")
+    J.load_chat_cells(spark, chat_log(spark, base), out)
+    reload = chat_cells(spark, base).where(TB.family_of_day(day))
+    TB.reload_families(reload, f"{out}/cells")
+    return TB.read_chat_cells(spark, f"{out}/cells")
+
+
+def nick_index_build(spark: SparkSession, base: str) -> DataFrame:
+    return J.build_nick_index(spark, chat_log(spark, base), _scratch(spark, "nick-index"))
+
+
+def gift_sender_index_build(spark: SparkSession, base: str) -> DataFrame:
+    return J.build_gift_sender_index(spark, gift_log(spark, base), _scratch(spark, "gift-index"))
+
+
+PURGE_CUTOFF_MS = 1773619200000  # 2026-03-16T00:00:00Z
+
+
+def nick_index_purge(spark: SparkSession, base: str, cutoff_ms: int = PURGE_CUTOFF_MS) -> DataFrame:
+    """Build the index, then rewrite it without broadcasts started before the cutoff."""
+    out = _scratch(spark, "nick-index")
+    index = J.build_nick_index(spark, chat_log(spark, base), f"{out}/v1")
+    J.write_index(N.purge_index(index, cutoff_ms), f"{out}/v2")
+    return spark.read.parquet(f"{out}/v2")
+
+
+# ---------------------------------------------------------------------------
+# Views
+# ---------------------------------------------------------------------------
+
+def busiest_viewer(cells: DataFrame) -> tuple[str, str]:
+    """(family, qualifier) with most cells, ties by family then qualifier."""
+    row = (cells.groupBy("family", "qualifier").count()
+           .orderBy(F.col("count").desc(), "family", "qualifier").first())
+    return row["family"], row["qualifier"]
+
+
+def chat_family_view(spark: SparkSession, base: str) -> DataFrame:
+    return V.register_view(V.chat_family_view(chat_cells(spark, base)), "chat_family")
+
+
+def gift_family_view(spark: SparkSession, base: str) -> DataFrame:
+    return V.register_view(V.gift_family_view(gift_cells(spark, base)), "star_family")
+
+
+def family_view_flatten(spark: SparkSession, base: str) -> DataFrame:
+    return V.flatten_family_view(V.chat_family_view(chat_cells(spark, base)))
+
+
+def viewer_column_view(spark: SparkSession, base: str) -> DataFrame:
+    cells = chat_cells(spark, base)
+    family, viewer = busiest_viewer(cells)
+    return V.register_view(V.column_view(cells, family, viewer), "viewer_chat_column")
+
+
+def named_viewer_columns(spark: SparkSession, base: str) -> DataFrame:
+    cells = chat_cells(spark, base)
+    family, first = busiest_viewer(cells)
+    second = (cells.where((F.col("family") == family) & (F.col("qualifier") != first))
+              .groupBy("qualifier").count()
+              .orderBy(F.col("count").desc(), "qualifier").first()["qualifier"])
+    return V.named_viewer_columns(cells, family, first, second)
+
+
+def _first_second(cells: DataFrame, family: str, viewer: str) -> int:
+    return V.viewer_cells(cells, family, viewer).agg(F.min(F.floor(F.col("ts") / 1000))).first()[0]
+
+
+def viewer_chats_between(spark: SparkSession, base: str) -> DataFrame:
+    cells = chat_cells(spark, base)
+    family, viewer = busiest_viewer(cells)
+    lo = _first_second(cells, family, viewer)
+    return V.between_seconds(cells, family, viewer, lo, lo + 3600)
+
+
+def viewer_chats_at_second(spark: SparkSession, base: str) -> DataFrame:
+    cells = chat_cells(spark, base)
+    family, viewer = busiest_viewer(cells)
+    return V.at_second(cells, family, viewer, _first_second(cells, family, viewer))
+
+
+def row_viewer_lists(spark: SparkSession, base: str) -> DataFrame:
+    return V.row_viewer_lists(gift_cells(spark, base))
+
+
+def viewer_activity_types(spark: SparkSession, base: str) -> DataFrame:
+    gcells = gift_cells(spark, base)
+    family, viewer = busiest_viewer(gcells)
+    return V.activity_types(gcells, chat_cells(spark, base), family, viewer)
+
+
+def viewer_payload_union(spark: SparkSession, base: str) -> DataFrame:
+    gcells = gift_cells(spark, base)
+    family, viewer = busiest_viewer(gcells)
+    return V.payload_union(gcells, chat_cells(spark, base), family, viewer)
+
+
+def viewer_gift_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """CTAS of one viewer's raw gift payloads into a new managed table."""
+    from liveplex.plans import tables as TB
+    gcells = gift_cells(spark, base)
+    family, viewer = busiest_viewer(gcells)
+    root = _scratch(spark, "gift-db")
+    db = "liveplex_gifts_" + root.rsplit("-", 1)[-1]
+    TB.fresh_database(spark, db, root)
+    TB.materialize(V.gift_snapshot(gcells, family, viewer), f"{db}.viewer_star")
+    return spark.table(f"{db}.viewer_star")
+
+
+def viewer_column_avro_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Insert one viewer's column view into an external Avro table; read it back."""
+    from liveplex.plans import tables as TB
+    cells = chat_cells(spark, base)
+    family, viewer = busiest_viewer(cells)
+    root = _scratch(spark, "avro")
+    name = "liveplex_chat_avro_" + root.rsplit("-", 1)[-1]
+    TB.create_external_table(spark, name, "key STRING, chat STRING, ts TIMESTAMP",
+                             f"{root}/data", "avro")
+    TB.insert_into(V.column_view(cells, family, viewer), name)
+    return spark.table(name)
+
+
+def next_message(spark: SparkSession, base: str) -> DataFrame:
+    return V.next_message(chat_cells(spark, base))
+
+
+def first_cell_per_row(spark: SparkSession, base: str) -> DataFrame:
+    return V.first_cell_per_row(chat_cells(spark, base))
+
+
+def viewer_scan_head(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    cells = chat_cells(spark, base)
+    family, viewer = busiest_viewer(cells)
+    return V.scan_head(cells, family, viewer, n)
+
+
+def cell_preview(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    return V.preview(chat_cells(spark, base), n)
+
+
+def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
+    """Register the chat and gift family views and run parameterised SQL over them.
+
+    Example: per broadcast, rows where some viewer chatted and the number of
+    gift rows at or above a bound amount.
+    """
+    V.register_view(V.chat_family_view(chat_cells(spark, base)), "chat_family")
+    V.register_view(V.gift_family_view(gift_cells(spark, base)), "star_family")
+    text = """
+        SELECT c.family, count(DISTINCT c.key) AS chat_rows,
+               count(DISTINCT g.key) AS big_gift_rows
+        FROM chat_family c
+        LEFT JOIN (SELECT family, key FROM star_family
+                   WHERE exists(map_values(star), a -> a >= :min_amount)) g
+          ON g.family = c.family AND g.key = c.key
+        WHERE size(c.chat) >= :min_viewers
+        GROUP BY c.family
+    """
+    return V.run_sql(spark, text, min_amount=100, min_viewers=1)
+
+
+# ---------------------------------------------------------------------------
+# Payload conversion
+# ---------------------------------------------------------------------------
+
+def chat_payload_pack(spark: SparkSession, base: str) -> DataFrame:
+    return P.pack_chat_table(chat_cells(spark, base))
+
+
+def chat_payload_unpack(spark: SparkSession, base: str) -> DataFrame:
+    return P.unpack_chat_table(P.pack_chat_table(chat_cells(spark, base)))
+
+
+def gift_payload_pack(spark: SparkSession, base: str) -> DataFrame:
+    return P.pack_gift_table(gift_cells(spark, base))
+
+
+def gift_payload_unpack(spark: SparkSession, base: str) -> DataFrame:
+    return P.unpack_gift_table(P.pack_gift_table(gift_cells(spark, base)))

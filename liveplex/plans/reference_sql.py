@@ -260,6 +260,231 @@ SELECT value, count(*) AS n FROM (
   FROM chat_log) WHERE value IS NOT NULL GROUP BY value
 """
 
+INGEST_CHAT_SQL = with_(VALID_CHAT) + """
+SELECT bj_id, b_start_time, b_title, user_id, user_nick, chat_text, chat_now, file_name, line_no
+FROM valid_chat
+"""
+
+QUARANTINE_CHAT_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN bj_id IS NULL OR b_title IS NULL OR user_id IS NULL OR user_nick IS NULL
+                 OR chat_text IS NULL OR b_start_time IS NULL OR chat_now IS NULL THEN 'short'
+            ELSE 'bad_number' END AS reason
+FROM chat_log
+WHERE NOT (bj_id IS NOT NULL AND b_title IS NOT NULL AND user_id IS NOT NULL
+    AND user_nick IS NOT NULL AND chat_text IS NOT NULL
+    AND coalesce(regexp_full_match(b_start_time, '[+-]?[0-9]+') AND try_cast(b_start_time AS BIGINT) IS NOT NULL, false)
+    AND coalesce(regexp_full_match(chat_now, '[+-]?[0-9]+') AND try_cast(chat_now AS BIGINT) IS NOT NULL, false))
+"""
+
+INGEST_GIFT_SQL = with_(VALID_GIFT) + """
+SELECT bj_id, b_start_time, b_title, user_id, user_nick, balloon_num, now_time, file_name, line_no
+FROM valid_gift
+"""
+
+QUARANTINE_GIFT_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN bj_id IS NULL OR b_title IS NULL OR user_id IS NULL OR user_nick IS NULL
+                 OR b_start_time IS NULL OR now_time IS NULL OR balloon_num IS NULL THEN 'short'
+            ELSE 'bad_number' END AS reason
+FROM gift_log
+WHERE NOT (bj_id IS NOT NULL AND b_title IS NOT NULL AND user_id IS NOT NULL AND user_nick IS NOT NULL
+    AND coalesce(regexp_full_match(b_start_time, '[+-]?[0-9]+') AND try_cast(b_start_time AS BIGINT) IS NOT NULL, false)
+    AND coalesce(regexp_full_match(now_time, '[+-]?[0-9]+') AND try_cast(now_time AS BIGINT) IS NOT NULL, false)
+    AND coalesce(regexp_full_match(balloon_num, '[+-]?[0-9]+') AND try_cast(balloon_num AS INTEGER) IS NOT NULL, false))
+"""
+
+_CELLS = with_(VALID_CHAT, CHAT_CELLS)
+_GIFTS = with_(VALID_GIFT, GIFT_CELLS)
+
+CHAT_CELLS_SQL = _CELLS + """
+SELECT key, family, qualifier, ts, n_messages, messages FROM chat_cells
+"""
+
+GIFT_CELLS_SQL = _GIFTS + """
+SELECT key, family, qualifier, ts, amount FROM gift_cells
+"""
+
+GIFT_CELL_TOTALS_SQL = with_(VALID_GIFT) + """
+SELECT '0^' || bj_id || '^' || strftime(epoch_ms(now_time), '%Y%m%d-%H%M%S.%g') AS key,
+       CAST(b_start_time AS VARCHAR) AS family, user_id AS qualifier, now_time AS ts,
+       sum(balloon_num)::BIGINT AS amount, CAST(count(*) AS INTEGER) AS n_gifts
+FROM valid_gift GROUP BY bj_id, b_start_time, user_id, now_time
+"""
+
+GIFT_CELL_CONFLICTS_SQL = with_(VALID_GIFT) + """
+SELECT '0^' || bj_id || '^' || strftime(epoch_ms(now_time), '%Y%m%d-%H%M%S.%g') AS key,
+       CAST(b_start_time AS VARCHAR) AS family, user_id AS qualifier,
+       CAST(count(*) AS INTEGER) AS n_gifts, arg_max(balloon_num, (file_name, line_no)) AS kept,
+       sum(balloon_num)::BIGINT AS total
+FROM valid_gift GROUP BY bj_id, b_start_time, user_id, now_time HAVING count(*) >= 2
+"""
+
+CELL_FAMILY_COUNTS_SQL = _CELLS + """
+SELECT family, count(DISTINCT key) n_rows, count(*) n_cells, count(DISTINCT qualifier) n_viewers,
+       sum(n_messages)::BIGINT n_messages
+FROM chat_cells GROUP BY family
+"""
+
+CONCAT_MESSAGES_SQL = _CELLS + """
+SELECT key, family, qualifier, array_to_string(messages, '') AS text FROM chat_cells
+"""
+
+CHAT_EXPORT_SQL = _CELLS + """
+SELECT key, b_start_time AS bStartTime, qualifier AS userId, messages[1] AS chatText, ts AS timestamp
+FROM chat_cells
+"""
+
+GIFT_EXPORT_SQL = _GIFTS + """
+SELECT key, b_start_time AS bStartTime, qualifier AS userId, amount AS balloonNum, ts AS timestamp
+FROM gift_cells
+"""
+
+
+def _java_bucket(text: str, buckets: int) -> str:
+    """DuckDB expression: masked JDK string hash of ``text`` modulo ``buckets``."""
+    units = ("flatten(list_transform(string_split(" + text + ", ''), lambda ch: "
+             "CASE WHEN unicode(ch) > 65535 THEN [55296 + ((unicode(ch) - 65536) >> 10), "
+             "56320 + ((unicode(ch) - 65536) & 1023)] ELSE [unicode(ch)] END))")
+    return ("CAST((list_reduce(" + units + ", lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT)"
+            " % 2147483648) % " + str(buckets) + " AS INTEGER)")
+
+
+CELL_BUCKET_LAYOUT_SQL = with_(VALID_CHAT) + """
+SELECT bucket, count(*) AS n_cells, min(key) AS first_key, max(key) AS last_key FROM (
+  SELECT bucket, CAST(bucket AS VARCHAR) || '^' || bj_id || '^'
+                 || strftime(epoch_ms(chat_now), '%Y%m%d-%H%M%S.%g') AS key
+  FROM (SELECT DISTINCT bj_id, b_start_time, user_id, chat_now,
+               """ + _java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 12) + """ AS bucket
+        FROM valid_chat)
+) GROUP BY bucket
+"""
+
+CELL_KEYS_LOCAL_TIME_SQL = with_(VALID_CHAT) + """
+SELECT bj_id, family, ts, bucket,
+       CAST(bucket AS VARCHAR) || '^' || bj_id || '^'
+       || strftime(timezone('Asia/Seoul', epoch_ms(ts)::TIMESTAMPTZ), '%Y%m%d-%H%M%S.%g') AS key
+FROM (SELECT DISTINCT bj_id, CAST(b_start_time AS VARCHAR) AS family, chat_now AS ts,
+             """ + _java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 5) + """ AS bucket
+      FROM valid_chat)
+"""
+
+CHAT_FAMILY_VIEW_SQL = _CELLS + """
+SELECT family, key, map_from_entries(list((qualifier, messages[1]))) AS chat,
+       max(epoch_ms(ts)) AS ts
+FROM chat_cells GROUP BY family, key
+"""
+
+GIFT_FAMILY_VIEW_SQL = _GIFTS + """
+SELECT family, key, map_from_entries(list((qualifier, amount))) AS star, max(epoch_ms(ts)) AS ts
+FROM gift_cells GROUP BY family, key
+"""
+
+FAMILY_VIEW_FLATTEN_SQL = _CELLS + """
+SELECT family, key, qualifier, messages[1] AS chat, ts FROM chat_cells
+"""
+
+# The viewer parameter: the (family, viewer) with most cells, ties by family then viewer.
+CHAT_PARAM = """
+param AS (SELECT family, qualifier FROM chat_cells GROUP BY family, qualifier
+          ORDER BY count(*) DESC, family, qualifier LIMIT 1)"""
+
+GIFT_PARAM = """
+param AS (SELECT family, qualifier FROM gift_cells GROUP BY family, qualifier
+          ORDER BY count(*) DESC, family, qualifier LIMIT 1)"""
+
+_VIEWER = with_(VALID_CHAT, CHAT_CELLS, CHAT_PARAM)
+_GIFT_VIEWER = with_(VALID_CHAT, CHAT_CELLS, VALID_GIFT, GIFT_CELLS, GIFT_PARAM)
+
+VIEWER_COLUMN_VIEW_SQL = _VIEWER + """
+SELECT key, messages[1] AS chat, epoch_ms(ts) AS ts FROM chat_cells JOIN param USING (family, qualifier)
+"""
+
+NAMED_VIEWER_COLUMNS_SQL = _VIEWER + """
+, second AS (SELECT c.qualifier FROM chat_cells c JOIN param p ON c.family = p.family
+             AND c.qualifier <> p.qualifier GROUP BY c.qualifier
+             ORDER BY count(*) DESC, c.qualifier LIMIT 1)
+SELECT c.key,
+       max(CASE WHEN c.qualifier = (SELECT qualifier FROM param) THEN c.messages[1] END) AS first_viewer,
+       max(CASE WHEN c.qualifier = (SELECT qualifier FROM second) THEN c.messages[1] END) AS second_viewer
+FROM chat_cells c WHERE c.family = (SELECT family FROM param) GROUP BY c.key
+"""
+
+VIEWER_CHATS_BETWEEN_SQL = _VIEWER + """
+, cells AS (SELECT c.* FROM chat_cells c JOIN param USING (family, qualifier)),
+  lo AS (SELECT min(ts // 1000) AS lo FROM cells)
+SELECT key, messages[1] AS chat, epoch_ms(ts) AS ts FROM cells, lo
+WHERE ts // 1000 >= lo.lo AND ts // 1000 < lo.lo + 3600
+"""
+
+VIEWER_CHATS_AT_SECOND_SQL = _VIEWER + """
+, cells AS (SELECT c.* FROM chat_cells c JOIN param USING (family, qualifier)),
+  lo AS (SELECT min(ts // 1000) AS lo FROM cells)
+SELECT key, messages[1] AS chat, epoch_ms(ts) AS ts FROM cells, lo WHERE ts // 1000 = lo.lo
+"""
+
+ROW_VIEWER_LISTS_SQL = _GIFTS + """
+SELECT family, key, max(epoch_ms(ts)) AS ts,
+       array_to_string(list_sort(list(DISTINCT qualifier)), ',') AS user_ids,
+       CAST(count(DISTINCT qualifier) AS INTEGER) AS n_users
+FROM gift_cells GROUP BY family, key
+"""
+
+VIEWER_ACTIVITY_TYPES_SQL = _GIFT_VIEWER + """
+SELECT 'star' AS type, key, epoch_ms(ts) AS ts FROM gift_cells JOIN param USING (family, qualifier)
+UNION ALL
+SELECT 'chat' AS type, key, epoch_ms(ts) AS ts FROM chat_cells JOIN param USING (family, qualifier)
+"""
+
+VIEWER_PAYLOAD_UNION_SQL = _GIFT_VIEWER + """
+SELECT 'star' AS source, key,
+       from_hex(printf('%08X', (amount::BIGINT + 4294967296) % 4294967296)) AS payload
+FROM gift_cells JOIN param USING (family, qualifier)
+UNION ALL
+SELECT 'chat' AS source, key, encode(messages[1]) AS payload
+FROM chat_cells JOIN param USING (family, qualifier)
+"""
+
+VIEWER_GIFT_SNAPSHOT_SQL = with_(VALID_GIFT, GIFT_CELLS, GIFT_PARAM) + """
+SELECT key, from_hex(printf('%08X', (amount::BIGINT + 4294967296) % 4294967296)) AS star,
+       epoch_ms(ts) AS ts
+FROM gift_cells JOIN param USING (family, qualifier)
+"""
+
+NEXT_MESSAGE_SQL = _CELLS + """
+SELECT family, qualifier, key, ts, messages[1] AS chat,
+       lead(messages[1]) OVER w AS next_chat, lead(ts) OVER w AS next_ts
+FROM chat_cells WINDOW w AS (PARTITION BY family, qualifier ORDER BY ts, key)
+"""
+
+FIRST_CELL_PER_ROW_SQL = _CELLS + """
+SELECT key, arg_min(family, (family, qualifier)) AS family,
+       arg_min(qualifier, (family, qualifier)) AS qualifier,
+       arg_min(messages[1], (family, qualifier)) AS chat
+FROM chat_cells GROUP BY key
+"""
+
+VIEWER_SCAN_HEAD_SQL = _VIEWER + """
+SELECT CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS rank, key, messages[1] AS chat
+FROM chat_cells JOIN param USING (family, qualifier) ORDER BY key LIMIT 10
+"""
+
+GIFT_PAYLOAD_PACK_SQL = _GIFTS + """
+SELECT key, family, qualifier, ts,
+       from_hex(printf('%08X', (amount::BIGINT + 4294967296) % 4294967296)) AS payload
+FROM gift_cells
+"""
+
+GIFT_PAYLOAD_UNPACK_SQL = _GIFTS + """
+SELECT key, family, qualifier, amount FROM gift_cells
+"""
+
+CHAT_PAYLOAD_UNPACK_SQL = _CELLS + """
+SELECT key, family, qualifier, CAST(pos - 1 AS INTEGER) AS position, n_messages,
+       messages[pos] AS chat
+FROM chat_cells, LATERAL (SELECT unnest(range(1, n_messages + 1)) AS pos)
+"""
+
 ORACLES = {
     "messages_while_nick": MESSAGES_WHILE_NICK_SQL,
     "messages_while_nick_closed": MESSAGES_WHILE_NICK_CLOSED_SQL,
@@ -282,4 +507,38 @@ ORACLES = {
     "late_line_report": LATE_LINE_REPORT_SQL,
     "chat_line_dedup": CHAT_LINE_DEDUP_SQL,
     "field_value_counts": FIELD_VALUE_COUNTS_SQL,
+    "chat_log_ingest": INGEST_CHAT_SQL,
+    "chat_log_quarantine": QUARANTINE_CHAT_SQL,
+    "gift_log_ingest": INGEST_GIFT_SQL,
+    "gift_log_quarantine": QUARANTINE_GIFT_SQL,
+    "chat_cells_load": CHAT_CELLS_SQL,
+    "gift_cells_load": GIFT_CELLS_SQL,
+    "gift_cell_totals": GIFT_CELL_TOTALS_SQL,
+    "gift_cell_conflicts": GIFT_CELL_CONFLICTS_SQL,
+    "cell_family_counts": CELL_FAMILY_COUNTS_SQL,
+    "concat_messages": CONCAT_MESSAGES_SQL,
+    "chat_export": CHAT_EXPORT_SQL,
+    "gift_export": GIFT_EXPORT_SQL,
+    "cell_bucket_layout": CELL_BUCKET_LAYOUT_SQL,
+    "cell_keys_local_time": CELL_KEYS_LOCAL_TIME_SQL,
+    "cell_table_create_once": CHAT_CELLS_SQL,
+    "cell_partition_reload": CHAT_CELLS_SQL,
+    "chat_family_view": CHAT_FAMILY_VIEW_SQL,
+    "gift_family_view": GIFT_FAMILY_VIEW_SQL,
+    "family_view_flatten": FAMILY_VIEW_FLATTEN_SQL,
+    "viewer_column_view": VIEWER_COLUMN_VIEW_SQL,
+    "named_viewer_columns": NAMED_VIEWER_COLUMNS_SQL,
+    "viewer_chats_between": VIEWER_CHATS_BETWEEN_SQL,
+    "viewer_chats_at_second": VIEWER_CHATS_AT_SECOND_SQL,
+    "row_viewer_lists": ROW_VIEWER_LISTS_SQL,
+    "viewer_activity_types": VIEWER_ACTIVITY_TYPES_SQL,
+    "viewer_payload_union": VIEWER_PAYLOAD_UNION_SQL,
+    "viewer_gift_snapshot": VIEWER_GIFT_SNAPSHOT_SQL,
+    "viewer_column_avro_copy": VIEWER_COLUMN_VIEW_SQL,
+    "next_message": NEXT_MESSAGE_SQL,
+    "first_cell_per_row": FIRST_CELL_PER_ROW_SQL,
+    "viewer_scan_head": VIEWER_SCAN_HEAD_SQL,
+    "gift_payload_pack": GIFT_PAYLOAD_PACK_SQL,
+    "gift_payload_unpack": GIFT_PAYLOAD_UNPACK_SQL,
+    "chat_payload_unpack": CHAT_PAYLOAD_UNPACK_SQL,
 }
