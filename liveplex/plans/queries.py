@@ -17,6 +17,8 @@ from liveplex.operators import activity as A
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
 from liveplex.operators import payload_tables as P
+from liveplex.operators import search as S
+from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
 from liveplex.plans import jobs as J
 from liveplex.sources import logs as L
@@ -462,3 +464,32 @@ def gift_payload_pack(spark: SparkSession, base: str) -> DataFrame:
 
 def gift_payload_unpack(spark: SparkSession, base: str) -> DataFrame:
     return P.unpack_gift_table(P.pack_gift_table(gift_cells(spark, base)))
+
+
+# ---------------------------------------------------------------------------
+# Time-proximity joins and film search
+# ---------------------------------------------------------------------------
+
+def chats_near_gifts(spark: SparkSession, base: str) -> DataFrame:
+    """Each gift with the same viewer's chats in the broadcast within 20 s either side."""
+    return T.chats_near_gifts(C.chat_cells(chats(spark, base), with_bj_id=True),
+                              C.gift_cells(gifts(spark, base), with_bj_id=True), 20, 20)
+
+
+def chats_after_gift_unbounded(spark: SparkSession, base: str) -> DataFrame:
+    """For one viewer in one broadcast, chats at or after 20 s before each gift."""
+    gcells = gift_cells(spark, base)
+    family, viewer = busiest_viewer(gcells)
+    return T.chats_after_gifts(V.viewer_cells(chat_cells(spark, base), family, viewer),
+                               V.viewer_cells(gcells, family, viewer), 20)
+
+
+SEARCH_TERM = "Big"
+
+
+def film_title_token_search(spark: SparkSession, base: str, term: str = SEARCH_TERM) -> DataFrame:
+    return S.search(films(spark, base), "name", term, "token").select("film_id", "name")
+
+
+def film_title_exact_search(spark: SparkSession, base: str, term: str = SEARCH_TERM) -> DataFrame:
+    return S.search(films(spark, base), "name", term, "exact").select("film_id", "name")

@@ -485,7 +485,36 @@ SELECT key, family, qualifier, CAST(pos - 1 AS INTEGER) AS position, n_messages,
 FROM chat_cells, LATERAL (SELECT unnest(range(1, n_messages + 1)) AS pos)
 """
 
+CHATS_NEAR_GIFTS_SQL = with_(VALID_CHAT, CHAT_CELLS, VALID_GIFT, GIFT_CELLS) + """
+SELECT g.family, g.qualifier, g.key AS gift_key, g.ts AS gift_ts, g.amount,
+       c.key AS chat_key, c.ts AS chat_ts, c.messages[1] AS chat
+FROM gift_cells g JOIN chat_cells c
+  ON c.family = g.family AND c.qualifier = g.qualifier AND c.bj_id = g.bj_id
+ AND abs(c.ts // 1000 - g.ts // 1000) <= 20
+"""
+
+CHATS_AFTER_GIFT_UNBOUNDED_SQL = _GIFT_VIEWER + """
+SELECT c.key AS chat_key, c.messages[1] AS chat, epoch_ms(c.ts) AS chat_ts,
+       g.key AS gift_key, g.amount, epoch_ms(g.ts) AS gift_ts
+FROM (SELECT * FROM chat_cells JOIN param USING (family, qualifier)) c
+JOIN (SELECT * FROM gift_cells JOIN param USING (family, qualifier)) g
+  ON c.ts // 1000 >= g.ts // 1000 - 20
+"""
+
+FILM_TITLE_TOKEN_SEARCH_SQL = """
+SELECT film_id, name FROM films
+WHERE list_contains(regexp_split_to_array(lower(name), '[^\\p{L}\\p{Nd}]+'), lower('Big'))
+"""
+
+FILM_TITLE_EXACT_SEARCH_SQL = """
+SELECT film_id, name FROM films WHERE name = 'Big'
+"""
+
 ORACLES = {
+    "chats_near_gifts": CHATS_NEAR_GIFTS_SQL,
+    "chats_after_gift_unbounded": CHATS_AFTER_GIFT_UNBOUNDED_SQL,
+    "film_title_token_search": FILM_TITLE_TOKEN_SEARCH_SQL,
+    "film_title_exact_search": FILM_TITLE_EXACT_SEARCH_SQL,
     "messages_while_nick": MESSAGES_WHILE_NICK_SQL,
     "messages_while_nick_closed": MESSAGES_WHILE_NICK_CLOSED_SQL,
     "messages_by_nick": MESSAGES_BY_NICK_SQL,
