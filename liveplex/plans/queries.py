@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from liveplex.operators import activity as A
 from liveplex.operators import cells as C
+from liveplex.operators import graph as G
+from liveplex.operators import learning as ML
 from liveplex.operators import nicknames as N
+from liveplex.operators import sketches as K
 from liveplex.operators import payload_tables as P
 from liveplex.operators import search as S
 from liveplex.operators import timejoins as T
@@ -493,3 +496,39 @@ def film_title_token_search(spark: SparkSession, base: str, term: str = SEARCH_T
 
 def film_title_exact_search(spark: SparkSession, base: str, term: str = SEARCH_TERM) -> DataFrame:
     return S.search(films(spark, base), "name", term, "exact").select("film_id", "name")
+
+
+# ---------------------------------------------------------------------------
+# Sketches, graphs and models
+# ---------------------------------------------------------------------------
+
+def approx_chatters_per_broadcast(spark: SparkSession, base: str) -> DataFrame:
+    return (K.approx_distinct_per_group(chats(spark, base), ["bj_id", "b_start_time"], "user_id")
+            .withColumnRenamed("est", "est_chatters"))
+
+
+def approx_gift_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return K.approx_quantiles(gifts(spark, base), ["bj_id"], "balloon_num",
+                              [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def frequent_chat_texts(spark: SparkSession, base: str) -> DataFrame:
+    return K.frequent_values(chats(spark, base), "chat_text", support=0.001)
+
+
+def nick_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    comps = G.connected_components(chats(spark, base), "user_id", "user_nick")
+    return comps.select("user_id", F.col("component").alias("cluster_id"),
+                        F.col("size").alias("cluster_size"))
+
+
+def broadcaster_rank(spark: SparkSession, base: str) -> DataFrame:
+    return G.overlap_pagerank(chats(spark, base), "bj_id", "user_id", iterations=100)
+
+
+def gift_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    return ML.gift_propensity(chats(spark, base), gifts(spark, base))
+
+
+def viewer_segments(spark: SparkSession, base: str) -> DataFrame:
+    return ML.viewer_segments(chats(spark, base), gifts(spark, base))
