@@ -26,7 +26,21 @@ def search(df: DataFrame, field: str, term: str, match: str = "exact") -> DataFr
 
 
 def read_csv_table(spark, path: str, **types) -> DataFrame:
-    """A CSV file with a header, column types inferred; ``types`` widens named columns."""
-    df = spark.read.csv(path, header=True, inferSchema=True,
-                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    """A CSV file with a header and standard quoting, column types inferred.
+
+    Spaces around values are kept and an empty field is NULL; ``types``
+    widens named columns after inference (for example an id inferred as int).
+    """
+    df = (spark.read.option("header", True).option("inferSchema", True)
+          .option("quote", '"').option("escape", '"').option("multiLine", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
     return df.withColumns({name: F.col(name).cast(t) for name, t in types.items()}) if types else df
+
+
+FILM_COLUMNS = ["film_id", "name", "release_year", "genre", "runtime_min", "rating", "added_at"]
+
+
+def read_films_csv(spark, path: str) -> DataFrame:
+    """The film list from CSV, with inferred types and a bigint id."""
+    return read_csv_table(spark, path, film_id="bigint").select(*FILM_COLUMNS)
