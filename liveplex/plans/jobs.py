@@ -91,7 +91,7 @@ def export_gifts(spark: SparkSession, raw: DataFrame, out: str, buckets: int = 1
 
 def write_index(index: DataFrame, path: str, search_field: str = "userNick") -> None:
     """Replace the index at ``path``, range-partitioned and sorted on the search field."""
-    (index.repartitionByRange(search_field)
+    (index.repartitionByRange(TB.write_parallelism(index), search_field)
      .sortWithinPartitions(search_field, *[c for c in index.columns if c != search_field])
      .write.mode("overwrite").parquet(path))
 

@@ -33,9 +33,18 @@ GIFT_CELL_SCHEMA = T.StructType([
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Number of write tasks: the session's shuffle parallelism.
+
+    Given explicitly so adaptive execution does not merge a partitioned
+    write into a few tasks that then create every partition folder serially.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sorted_for_write(cells: DataFrame) -> DataFrame:
     """Range-partition on (family, key) and sort, so files are sorted key ranges."""
-    return (cells.repartitionByRange("family", "key")
+    return (cells.repartitionByRange(write_parallelism(cells), "family", "key")
             .sortWithinPartitions("family", "key", "qualifier"))
 
 
