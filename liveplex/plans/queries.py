@@ -532,3 +532,16 @@ def gift_propensity_model(spark: SparkSession, base: str) -> DataFrame:
 
 def viewer_segments(spark: SparkSession, base: str) -> DataFrame:
     return ML.viewer_segments(chats(spark, base), gifts(spark, base))
+
+
+def gift_sender_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Gift sender index entries for each asked nickname (exact match).
+
+    The gift-side counterpart of :func:`nick_index_lookup`: which viewers sent
+    gifts under an asked nickname, and in which broadcasts.
+    """
+    nicks = N.asked_nicknames(nick_queries(spark, base)).withColumnRenamed("userNick", "user_nick")
+    senders = N.gift_sender_index(gifts(spark, base).join(nicks, "user_nick", "left_semi"))
+    return (nick_queries(spark, base).select("query_id", F.col("user_nick").alias("userNick"))
+            .join(senders.drop("id"), "userNick")
+            .select("query_id", "userId", "userNick", "bStartTime"))

@@ -510,7 +510,15 @@ FILM_TITLE_EXACT_SEARCH_SQL = """
 SELECT film_id, name FROM films WHERE name = 'Big'
 """
 
+GIFT_SENDER_LOOKUP_SQL = with_(VALID_GIFT) + """
+SELECT q.query_id, s.userId, s.userNick, s.bStartTime
+FROM nick_queries q JOIN (SELECT DISTINCT user_id AS userId, user_nick AS userNick,
+                                 b_start_time AS bStartTime FROM valid_gift) s
+  ON s.userNick = q.user_nick
+"""
+
 ORACLES = {
+    "gift_sender_lookup": GIFT_SENDER_LOOKUP_SQL,
     "chats_near_gifts": CHATS_NEAR_GIFTS_SQL,
     "chats_after_gift_unbounded": CHATS_AFTER_GIFT_UNBOUNDED_SQL,
     "film_title_token_search": FILM_TITLE_TOKEN_SEARCH_SQL,
