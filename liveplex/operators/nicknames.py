@@ -202,3 +202,76 @@ def shared_nicknames(events: DataFrame) -> DataFrame:
                  F.min("chat_now").alias("first_ms"),
                  F.max("chat_now").alias("last_ms"))
             .where(F.col("n_users") >= 2))
+
+
+# ---------------------------------------------------------------------------
+# Lookups straight from chat lines
+# ---------------------------------------------------------------------------
+
+HIT_COLUMNS = ["userNick", "userId", "bStartTime", "nickChangeStartTime", "nickChangeEndTime"]
+
+
+def hit_lines(events: DataFrame, hits: DataFrame, bounds: str | None = None) -> DataFrame:
+    """Chat lines of each hit's viewer in the hit's broadcast, tagged with the hit.
+
+    A cell is all lines of one (broadcaster, broadcast, viewer, millisecond),
+    and its time is the lines' ``chat_now``, so a time bound on cells can be
+    applied to lines before they are grouped. The hits side is small and is
+    broadcast when its measured size allows.
+    """
+    h = hits.select(*HIT_COLUMNS)
+    joined = events.join(h, (events["user_id"] == h["userId"])
+                         & (events["b_start_time"] == h["bStartTime"]))
+    sec = F.floor(F.col("chat_now") / 1000)
+    if bounds == "half_open_seconds":
+        joined = joined.where((sec >= F.floor(F.col("nickChangeStartTime") / 1000))
+                              & (sec < F.floor(F.col("nickChangeEndTime") / 1000)))
+    elif bounds == "closed":
+        joined = joined.where((F.col("chat_now") >= F.col("nickChangeStartTime"))
+                              & (F.col("chat_now") <= F.col("nickChangeEndTime")))
+    elif bounds is not None:
+        raise ValueError("bounds must be None, 'half_open_seconds' or 'closed'")
+    return joined
+
+
+def hit_messages(events: DataFrame, hits: DataFrame, bounds: str | None = "half_open_seconds",
+                 messages: str = "first", buckets: int = 1, tz: str = "UTC") -> DataFrame:
+    """Per (hit, matching cell): the cell key and time and its first or every message.
+
+    Equal to :func:`messages_while_nick` (or :func:`messages_by_nick` with
+    ``bounds=None``) over the cells of ``events``, but only the lines of hit
+    viewers in hit broadcasts inside the bound are ever grouped.
+    """
+    from liveplex.functions.keys import key_time, row_key, salt_bucket
+
+    lines = hit_lines(events, hits, bounds)
+    group = ["userNick", "userId", "bStartTime", "bj_id", "chat_now"]
+    order = F.struct("file_name", "line_no")
+    if messages == "first":
+        cells = lines.groupBy(*group).agg(F.min_by("chat_text", order).alias("chatText"))
+    elif messages == "all":
+        cells = lines.groupBy(*group).agg(F.sort_array(F.collect_list(
+            F.struct("file_name", "line_no", "chat_text"))).alias("m"))
+    else:
+        raise ValueError("messages must be 'first' or 'all'")
+    family = F.col("bStartTime").cast("string")
+    key = row_key(salt_bucket(F.col("bj_id"), family, buckets), F.col("bj_id"),
+                  key_time(F.col("chat_now"), tz))
+    cells = cells.withColumn("key", key).withColumn("ts", F.col("chat_now"))
+    if messages == "first":
+        return cells.select("userNick", "userId", "bStartTime", "key", "ts", "chatText")
+    return (cells.select("userNick", "userId", "bStartTime", "key", "ts",
+                         F.posexplode(F.transform("m", lambda x: x["chat_text"]))
+                         .alias("position", "chatText"))
+            .withColumn("position", F.col("position").cast("int")))
+
+
+def transcripts_from(hits: DataFrame, matches: DataFrame) -> DataFrame:
+    """One line per hit from its (key, ts, chatText) matches, in (ts, key) order."""
+    lines = (matches.groupBy("userNick", "userId", "bStartTime")
+             .agg(F.sort_array(F.collect_list(F.struct("ts", "key", "chatText"))).alias("m"))
+             .select("userNick", "userId", "bStartTime",
+                     F.array_join(F.transform("m", lambda x: x["chatText"]), ", ").alias("transcript")))
+    return (hits.select(*HIT_COLUMNS)
+            .join(lines, ["userNick", "userId", "bStartTime"], "left")
+            .withColumn("transcript", F.coalesce("transcript", F.lit(""))))

@@ -62,36 +62,44 @@ def gifts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _hits(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Valid chat events and the index rows of the asked nicknames.
+
+    The hits are a small table derived from a full scan and used more than
+    once per lookup, so they are materialized once in the checkpoint folder
+    instead of being recomputed (and the scan repeated) for each use.
+    """
+    from liveplex.session import ensure_checkpoint_dir
+
     events = chats(spark, base)
     nicks = N.asked_nicknames(nick_queries(spark, base))
     asked_lines = events.join(nicks.withColumnRenamed("userNick", "user_nick"),
                               "user_nick", "left_semi")
-    return events, N.nick_index(asked_lines)
+    ensure_checkpoint_dir(spark)
+    return events, N.nick_index(asked_lines).checkpoint(eager=True)
 
 
 def messages_while_nick(spark: SparkSession, base: str) -> DataFrame:
     """Asked nicknames to index hits to the messages said while each was in use."""
     events, hits = _hits(spark, base)
-    return N.messages_while_nick(hits, N.cells_of_hits(events, hits))
+    return N.hit_messages(events, hits, "half_open_seconds")
 
 
 def messages_while_nick_closed(spark: SparkSession, base: str) -> DataFrame:
     """As :func:`messages_while_nick` with inclusive ms bounds and every message."""
     events, hits = _hits(spark, base)
-    return N.messages_while_nick(hits, N.cells_of_hits(events, hits),
-                                 bounds="closed", messages="all")
+    return N.hit_messages(events, hits, "closed", messages="all")
 
 
 def messages_by_nick(spark: SparkSession, base: str) -> DataFrame:
     """Every cell of the viewers who used an asked nickname, in those broadcasts."""
     events, hits = _hits(spark, base)
-    return N.messages_by_nick(hits, N.cells_of_hits(events, hits))
+    return N.hit_messages(events, hits, None)
 
 
 def nick_transcripts(spark: SparkSession, base: str) -> DataFrame:
     """One transcript line per asked nickname and index hit."""
     events, hits = _hits(spark, base)
-    return N.nick_transcripts(hits, N.cells_of_hits(events, hits))
+    return N.transcripts_from(hits, N.hit_messages(events, hits, "half_open_seconds"))
 
 
 def nick_first_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +110,7 @@ def nick_first_messages(spark: SparkSession, base: str) -> DataFrame:
 def nick_query_results(spark: SparkSession, base: str) -> DataFrame:
     """Per moderator question: viewers, broadcasts and messages of the nickname."""
     events, hits = _hits(spark, base)
-    while_nick = N.messages_while_nick(hits, N.cells_of_hits(events, hits))
+    while_nick = N.hit_messages(events, hits, "half_open_seconds")
     return N.nick_query_results(nick_queries(spark, base), hits, while_nick)
 
 
