@@ -14,7 +14,7 @@ broadcaster lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveplex.functions.keys import key_time, row_key, salt_bucket
@@ -37,18 +37,27 @@ def _keyed(df: DataFrame, time_col: str, buckets: int, tz: str) -> DataFrame:
 
 
 def chat_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
-               with_bj_id: bool = False) -> DataFrame:
+               with_bj_id: bool = False, family: str | None = None) -> DataFrame:
     """Group chat events into cells: one per (broadcast, viewer, millisecond).
 
     ``messages`` holds the chat texts in input order (``file_name``,
-    ``line_no``); repeated deliveries stay as extra messages.
+    ``line_no``); repeated deliveries stay as extra messages. ``family``
+    replaces the per-broadcast family with one constant name (the salt still
+    comes from the broadcast start); cells are then grouped without the
+    broadcast, so one viewer's lines in one millisecond of a broadcaster share
+    a cell across overlapping broadcasts.
     """
-    grouped = (events
-               .groupBy("bj_id", "b_start_time", "user_id", "chat_now")
+    by = ["bj_id", "b_start_time", "user_id", "chat_now"]
+    if family is not None:
+        events = events.withColumn("b_start_time", F.min("b_start_time").over(
+            Window.partitionBy("bj_id", "user_id", "chat_now")))
+    grouped = (events.groupBy(*by)
                .agg(F.sort_array(F.collect_list(F.struct("file_name", "line_no", "chat_text")))
                     .alias("lines")))
     cells = _keyed(grouped, "chat_now", buckets, tz).withColumn(
         "messages", F.transform("lines", lambda x: x["chat_text"]))
+    if family is not None:
+        cells = cells.withColumn("family", F.lit(family))
     cols = CHAT_CELL_COLUMNS + (["bj_id"] if with_bj_id else [])
     return cells.withColumn("n_messages", F.size("messages")).select(*cols)
 
@@ -137,3 +146,26 @@ def bucket_layout_report(laid_out: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_cells"),
                  F.min("key").alias("first_key"),
                  F.max("key").alias("last_key")))
+
+
+def resolve_cells(cells: DataFrame, order: str = "load_no", on_conflict: str = "last") -> DataFrame:
+    """One value per cell id when several loads wrote the same cell.
+
+    ``on_conflict="last"`` keeps the row with the greatest ``order`` (the
+    latest load); ``"sum"`` adds the ``amount`` of every row.
+    """
+    others = [c for c in cells.columns if c not in CELL_ID and c != order]
+    if on_conflict == "sum":
+        return cells.groupBy(*CELL_ID).agg(F.max("ts").alias("ts"),
+                                           F.sum("amount").alias("amount"))
+    if on_conflict != "last":
+        raise ValueError("on_conflict must be 'last' or 'sum'")
+    latest = F.max_by(F.struct(*others), F.col(order)).alias("v")
+    return cells.groupBy(*CELL_ID).agg(latest).select(*CELL_ID, *[F.col("v")[c].alias(c)
+                                                                 for c in others])
+
+
+def count_rows(cells: DataFrame, distinct_keys: bool = False) -> DataFrame:
+    """Number of cells, or of distinct row keys (what a scan of rows counts)."""
+    n = F.count_distinct("key") if distinct_keys else F.count(F.lit(1))
+    return cells.agg(n.alias("n"))

@@ -163,3 +163,31 @@ def preview(df: DataFrame, n: int) -> DataFrame:
 def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:
     """Run SQL over registered views with bound named parameters (never interpolated)."""
     return spark.sql(text, args=params or None)
+
+
+def scan_family(cells: DataFrame, family: str) -> DataFrame:
+    """All cells of one broadcast (prunes the other family folders)."""
+    return cells.where(F.col("family") == F.lit(family))
+
+
+def scan_columns(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cells matching any (family, qualifier) pair; no pairs, no cells."""
+    return cells.join(pairs.select("family", "qualifier").distinct(), ["family", "qualifier"],
+                      "left_semi")
+
+
+def pick_qualifiers(view: DataFrame, names: list[str], map_col: str = "chat") -> DataFrame:
+    """Map entries of a family view as named columns, NULL where a viewer is absent."""
+    return view.select("family", "key", *[F.col(map_col).getItem(n).alias(n) for n in names])
+
+
+def where_present(view: DataFrame, qualifier: str, map_col: str = "chat") -> DataFrame:
+    """Rows of a family view where ``qualifier`` has a cell."""
+    return view.where(F.map_contains_key(map_col, F.lit(qualifier)))
+
+
+def viewer_list(view: DataFrame, map_col: str = "star") -> DataFrame:
+    """The viewers of each family-view row, sorted and comma-joined, as ``user_ids``."""
+    ids = F.array_sort(F.map_keys(map_col))
+    return view.select("family", "key", "ts", F.concat_ws(",", ids).alias("user_ids"),
+                       F.size(ids).alias("n_users"))

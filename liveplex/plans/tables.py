@@ -146,3 +146,29 @@ def family_of_day(day: str):
     start = F.col("family").cast("bigint")
     return F.to_date(F.timestamp_add("MILLISECOND", start,
                                      F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))) == F.lit(day).cast("date")
+
+
+def delete_where(df: DataFrame, predicate) -> DataFrame:
+    """Rows that survive deleting those matching ``predicate`` (NULL counts as no match).
+
+    Write the result to a new location, or with :func:`insert_partitioned`
+    over the partitions it covers.
+    """
+    return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def insert_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
+def sort_by_key(df: DataFrame) -> DataFrame:
+    """Global ascending order on the row key, then viewer, then broadcast."""
+    return df.orderBy("key", *[c for c in ("userId", "bStartTime", "qualifier", "family")
+                               if c in df.columns])
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Read a whole index table written by the index builds."""
+    return spark.read.parquet(path)

@@ -229,3 +229,32 @@ def read_chat_text(spark: SparkSession, folder: str, pattern: str = "chat_*.log"
 def read_gift_text(spark: SparkSession, folder: str, pattern: str = "star_*.log") -> DataFrame:
     """Raw gift log rows read from tab-separated text files under ``folder``."""
     return split_fields(numbered_lines(spark, folder, pattern), GIFT_FIELDS)
+
+
+def _parse(classified: DataFrame, event_columns: list[str], on_error: str) -> DataFrame:
+    if on_error == "reject":
+        return classified.where(F.col("reason").isNull()).select(*event_columns)
+    if on_error == "fail":
+        bad = F.concat(F.lit("unparsable log line ("), F.col("reason"), F.lit("): "),
+                       F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
+                       F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
+        # The check rides on a column every caller keeps, so it cannot be pruned.
+        checked = classified.withColumn(
+            "line_no", F.when(F.col("reason").isNotNull(), F.raise_error(bad))
+            .otherwise(F.col("line_no")))
+        return checked.select(*event_columns)
+    raise ValueError("on_error must be 'fail' or 'reject'")
+
+
+def parse_chat(raw: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Typed chat events; ``on_error="fail"`` stops the job at the first bad line.
+
+    With ``"reject"`` bad lines are left out here and found with
+    :func:`chat_rejects` (or written beside the events by :func:`ingest_chat_log`).
+    """
+    return _parse(classify_chat(raw), CHAT_EVENT_COLUMNS, on_error)
+
+
+def parse_gifts(raw: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Typed gift events; ``on_error="fail"`` stops the job at the first bad line."""
+    return _parse(classify_gifts(raw), GIFT_EVENT_COLUMNS, on_error)

@@ -149,3 +149,52 @@ def test_payload_round_trip_of_odd_text(spark):
     from liveplex.operators.payload_tables import pack_chat_table, unpack_chat_table
     back = sorted(r.chat for r in unpack_chat_table(pack_chat_table(cells)).collect())
     assert back == sorted(texts)
+
+
+def test_fail_mode_stops_the_job(spark):
+    import pytest
+    raw = chat_log(spark, [dict(), dict(chat_now=" 12")])
+    assert L.parse_chat(raw, "reject").count() == 1
+    with pytest.raises(Exception, match="unparsable log line"):
+        L.parse_chat(raw, "fail").collect()
+
+
+def test_scans_and_map_views(spark):
+    rows = [dict(user_id="u1", chat_text="a"), dict(user_id="u2", chat_text="b"),
+            dict(user_id="u1", chat_now="1000001", chat_text="c")]
+    cells = C.chat_cells(L.chat_events(chat_log(spark, rows)))
+    pairs = spark.createDataFrame([("1000000", "u2")], ["family", "qualifier"])
+    assert [r.qualifier for r in V.scan_columns(cells, pairs).collect()] == ["u2"]
+    assert V.scan_columns(cells, pairs.limit(0)).count() == 0
+    view = V.chat_family_view(cells)
+    picked = {r.key: (r.u1, r.u2) for r in V.pick_qualifiers(view, ["u1", "u2"]).collect()}
+    assert sorted(picked.values(), key=str) == sorted([("a", "b"), ("c", None)], key=str)
+    assert V.where_present(view, "u2").count() == 1
+    assert C.count_rows(cells).first().n == 3 and C.count_rows(cells, True).first().n == 2
+    assert V.scan_family(cells, "1000000").count() == 3
+
+
+def test_viewer_list_of_gift_rows(spark):
+    gifts = gift_log(spark, [dict(user_id="b"), dict(user_id="a"), dict(user_id="B")])
+    view = V.gift_family_view(C.gift_cells(L.gift_events(gifts)))
+    row = V.viewer_list(view).first()
+    assert row.user_ids == "B,a,b" and row.n_users == 3
+
+
+def test_resolve_cells_and_delete(spark):
+    from liveplex.plans.tables import delete_where
+    cells = spark.createDataFrame(
+        [("k", "f", "q", 1, 5, 1), ("k", "f", "q", 1, 7, 2), ("k2", "f", "q", 2, 1, 1)],
+        "key string, family string, qualifier string, ts bigint, amount int, load_no int")
+    last = {r.key: r.amount for r in C.resolve_cells(cells).collect()}
+    total = {r.key: r.amount for r in C.resolve_cells(cells, on_conflict="sum").collect()}
+    assert last == {"k": 7, "k2": 1} and total == {"k": 12, "k2": 1}
+    kept = delete_where(cells, F.col("amount") > 4)
+    assert kept.count() == 1
+    assert delete_where(cells, F.lit(None).cast("boolean")).count() == 3
+
+
+def test_constant_family(spark):
+    rows = [dict(b_start_time="1000000"), dict(b_start_time="1000001", line_no=2, chat_text="x")]
+    cells = C.chat_cells(L.chat_events(chat_log(spark, rows)), family="chat").collect()
+    assert len(cells) == 1 and cells[0].family == "chat" and cells[0].messages == ["hi", "x"]
