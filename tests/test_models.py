@@ -1,4 +1,4 @@
-"""Models are judged on rows they were not trained on."""
+"""Models are measured on rows they were not trained on."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
