@@ -192,3 +192,15 @@ def field_value_counts(raw: DataFrame, fields: list[str] = CHAT_FIELDS) -> DataF
     return (raw.select(F.explode(F.array(*[F.col(f) for f in fields])).alias("value"))
             .where(F.col("value").isNotNull())
             .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def first_gift_delay(chats: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Per broadcast and viewer who both chatted and gifted: first chat, first gift, delay.
+
+    The delay is negative when the first gift came before the first chat line.
+    """
+    who = BROADCAST + ["user_id"]
+    c = chats.groupBy(*who).agg(F.min("chat_now").alias("first_chat"))
+    g = gifts.groupBy(*who).agg(F.min("now_time").alias("first_gift"))
+    return (c.join(g, who)
+            .withColumn("delay_ms", F.col("first_gift") - F.col("first_chat")))

@@ -275,3 +275,17 @@ def transcripts_from(hits: DataFrame, matches: DataFrame) -> DataFrame:
     return (hits.select(*HIT_COLUMNS)
             .join(lines, ["userNick", "userId", "bStartTime"], "left")
             .withColumn("transcript", F.coalesce("transcript", F.lit(""))))
+
+
+def first_by_user(messages: DataFrame, k: int = 3) -> DataFrame:
+    """The first ``k`` rows by (userId, key) over all messages: a distributed top-k."""
+    return messages.orderBy("userId", "key").limit(k)
+
+
+def gift_cells_of_senders(gift_cells: DataFrame, senders: DataFrame) -> DataFrame:
+    """Gift cells of the sender index rows' viewers in their broadcasts."""
+    s = senders.select("userNick", "userId", "bStartTime")
+    cond = ((gift_cells["qualifier"] == s["userId"])
+            & (gift_cells["family"] == s["bStartTime"].cast("string")))
+    return s.join(gift_cells, cond).select("userNick", "userId", "bStartTime", "key", "ts",
+                                           F.col("amount").alias("balloonNum"))

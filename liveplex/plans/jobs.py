@@ -89,9 +89,14 @@ def export_gifts(spark: SparkSession, raw: DataFrame, out: str, buckets: int = 1
     return spark.read.parquet(out)
 
 
-def write_index(index: DataFrame, path: str, search_field: str = "userNick") -> None:
-    """Replace the index at ``path``, range-partitioned and sorted on the search field."""
-    (index.repartitionByRange(TB.write_parallelism(index), search_field)
+def write_index(index: DataFrame, path: str, search_field: str = "userNick",
+                shards: int | None = None) -> None:
+    """Replace the index at ``path``, range-partitioned and sorted on the search field.
+
+    ``shards`` is the number of files (key ranges); by default the session's
+    shuffle parallelism.
+    """
+    (index.repartitionByRange(shards or TB.write_parallelism(index), search_field)
      .sortWithinPartitions(search_field, *[c for c in index.columns if c != search_field])
      .write.mode("overwrite").parquet(path))
 

@@ -553,3 +553,15 @@ def gift_sender_lookup(spark: SparkSession, base: str) -> DataFrame:
     return (nick_queries(spark, base).select("query_id", F.col("user_nick").alias("userNick"))
             .join(senders.drop("id"), "userNick")
             .select("query_id", "userId", "userNick", "bStartTime"))
+
+
+def gift_senders_by_nick(spark: SparkSession, base: str) -> DataFrame:
+    """For each asked nickname, every gift cell of the viewers who gifted under it there."""
+    nicks = N.asked_nicknames(nick_queries(spark, base)).withColumnRenamed("userNick", "user_nick")
+    senders = N.gift_sender_index(gifts(spark, base).join(nicks, "user_nick", "left_semi"))
+    return N.gift_cells_of_senders(gift_cells(spark, base), senders)
+
+
+def viewer_first_gift_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast and viewer, how long after their first chat line they first gifted."""
+    return A.first_gift_delay(chats(spark, base), gifts(spark, base))

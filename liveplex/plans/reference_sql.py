@@ -517,7 +517,25 @@ FROM nick_queries q JOIN (SELECT DISTINCT user_id AS userId, user_nick AS userNi
   ON s.userNick = q.user_nick
 """
 
+GIFT_SENDERS_BY_NICK_SQL = _GIFTS + """
+, senders AS (SELECT DISTINCT user_id AS userId, user_nick AS userNick, b_start_time AS bStartTime
+              FROM valid_gift WHERE user_nick IN (SELECT user_nick FROM nick_queries))
+SELECT s.userNick, s.userId, s.bStartTime, g.key, g.ts, g.amount AS balloonNum
+FROM senders s JOIN gift_cells g
+  ON g.qualifier = s.userId AND g.family = CAST(s.bStartTime AS VARCHAR)
+"""
+
+VIEWER_FIRST_GIFT_DELAY_SQL = with_(VALID_CHAT, VALID_GIFT) + """
+SELECT c.bj_id, c.b_start_time, c.user_id, c.first_chat, g.first_gift,
+       g.first_gift - c.first_chat AS delay_ms
+FROM (SELECT bj_id, b_start_time, user_id, min(chat_now) AS first_chat FROM valid_chat GROUP BY ALL) c
+JOIN (SELECT bj_id, b_start_time, user_id, min(now_time) AS first_gift FROM valid_gift GROUP BY ALL) g
+  USING (bj_id, b_start_time, user_id)
+"""
+
 ORACLES = {
+    "gift_senders_by_nick": GIFT_SENDERS_BY_NICK_SQL,
+    "viewer_first_gift_delay": VIEWER_FIRST_GIFT_DELAY_SQL,
     "gift_sender_lookup": GIFT_SENDER_LOOKUP_SQL,
     "chats_near_gifts": CHATS_NEAR_GIFTS_SQL,
     "chats_after_gift_unbounded": CHATS_AFTER_GIFT_UNBOUNDED_SQL,
