@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liveplex.functions.keys import local_wall_time
 from liveplex.operators import activity as A
 from liveplex.operators import cells as C
 from liveplex.operators import graph as G
@@ -288,7 +289,7 @@ def cell_table_create_once(spark: SparkSession, base: str) -> DataFrame:
 def first_family_day(spark: SparkSession, base: str) -> str:
     """The UTC day of the earliest broadcast start (a reload parameter)."""
     row = (chats(spark, base).agg(F.min("b_start_time").alias("s"))
-           .select(F.date_format(F.to_date(F.timestamp_millis("s")), "yyyy-MM-dd")).first())
+           .select(F.date_format(F.to_date(local_wall_time("s")), "yyyy-MM-dd")).first())
     return row[0]
 
 
