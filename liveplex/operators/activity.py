@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveplex.functions.keys import local_wall_time
-from liveplex.operators.runs import hour_chunk, number_runs
+from liveplex.operators.runs import hour_chunk, next_candidate, number_runs
 from liveplex.sources.logs import CHAT_FIELDS, classify_chat
 
 BROADCAST = ["bj_id", "b_start_time"]
@@ -80,26 +80,24 @@ def gift_conversion(chats: DataFrame, gifts: DataFrame) -> DataFrame:
             .withColumn("share", F.col("n_gifting").cast("double") / F.col("n_chatters")))
 
 
-def gift_reply_delay(chats: DataFrame, gifts: DataFrame) -> DataFrame:
+def gift_reply_delay(chats: DataFrame, gifts: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     """For every gift, the sender's next chat line in the broadcast and the delay.
 
     Gifts and chats of one viewer in one broadcast are merged into one
-    timeline. Walking it backwards, the last chat seen before a gift is the
-    first chat at or after it; a running ``last(ignorenulls)`` finds it in
-    one pass per partition.
+    timeline ordered by (time, gifts before chats, file, line); a gift's reply
+    is the nearest later chat. The search runs per time chunk with a running
+    window and falls back to the first chat of a later chunk, so a very busy
+    viewer never sits in one task.
     """
     who = BROADCAST + ["user_id"]
     g = gifts.select(*who, F.col("now_time").alias("t"), F.lit(0).alias("kind"),
                      "file_name", "line_no", F.lit(None).cast("string").alias("text"))
     c = chats.select(*who, F.col("chat_now").alias("t"), F.lit(1).alias("kind"),
                      "file_name", "line_no", F.col("chat_text").alias("text"))
-    backwards = (Window.partitionBy(*who)
-                 .orderBy(F.col("t").desc(), F.col("kind").desc(),
-                          F.col("file_name").desc(), F.col("line_no").desc())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    reply = F.last(F.when(F.col("kind") == 1, F.struct(F.col("t"), F.col("text"))),
-                   ignorenulls=True).over(backwards)
-    return (g.unionByName(c).withColumn("reply", reply)
+    timeline = next_candidate(g.unionByName(c), who, order=["t", "kind", "file_name", "line_no"],
+                              payload=["text"], chunk=hour_chunk("t", chunk_ms),
+                              candidate=F.col("kind") == 1, out="reply")
+    return (timeline
             .where(F.col("kind") == 0)
             .select("file_name", "line_no",
                     F.col("reply.text").alias("reply_text"),

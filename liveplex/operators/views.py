@@ -123,18 +123,19 @@ def gift_snapshot(gift_cells: DataFrame, family: str, viewer: str) -> DataFrame:
         "key", pack_amount(F.col("amount")).alias("star"), F.timestamp_millis("ts").alias("ts"))
 
 
-def next_message(chat_cells: DataFrame) -> DataFrame:
-    """Each cell with the same viewer's next message in the broadcast.
+def next_message(chat_cells: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Each cell with the same viewer's next message in the broadcast, by (ts, key).
 
-    The window is one viewer in one broadcast, which a broadcast's length
-    bounds.
+    Windows run per viewer, broadcast and time chunk, so one very busy viewer
+    is spread over many tasks (see :func:`liveplex.operators.runs.next_candidate`).
     """
-    w = Window.partitionBy("family", "qualifier").orderBy("ts", "key")
-    nxt = F.lead(F.struct(_first().alias("chat"), F.col("ts")), 1).over(w)
-    return (chat_cells.select("family", "qualifier", "key", "ts", _first().alias("chat"),
-                              nxt.alias("n"))
-            .select("family", "qualifier", "key", "ts", "chat",
-                    F.col("n.chat").alias("next_chat"), F.col("n.ts").alias("next_ts")))
+    from liveplex.operators.runs import hour_chunk, next_candidate
+
+    cells = chat_cells.select("family", "qualifier", "key", "ts", _first().alias("chat"))
+    nxt = next_candidate(cells, ["family", "qualifier"], order=["ts", "key"], payload=["chat"],
+                         chunk=hour_chunk("ts", chunk_ms), out="n")
+    return nxt.select("family", "qualifier", "key", "ts", "chat",
+                      F.col("n.chat").alias("next_chat"), F.col("n.ts").alias("next_ts"))
 
 
 def first_cell_per_row(chat_cells: DataFrame) -> DataFrame:

@@ -140,3 +140,18 @@ def test_frequent_values_with_many_partitions(spark):
             F.concat(F.lit("v"), (F.col("id") % 5000).cast("string"))).alias("v"))
     got = {r.v: r.est_count for r in K.frequent_values(df, "v", support=0.001).collect()}
     assert got["heavy"] == 10_000 and "v1" not in got
+
+
+@pytest.mark.parametrize("chunk_ms", [1_000, 60_000, 10**13])
+def test_next_rows_independent_of_chunking(spark, data_dir, chunk_ms):
+    from liveplex.operators import cells as C
+    from liveplex.operators import views as V
+    base = f"{data_dir}/sf0.01"
+    cells = C.chat_cells(Q.chats(spark, base))
+    want = sorted(tuple(r) for r in V.next_message(cells, chunk_ms=10**13).collect())
+    assert sorted(tuple(r) for r in V.next_message(cells, chunk_ms=chunk_ms).collect()) == want
+    replies = sorted(tuple(r) for r in A.gift_reply_delay(Q.chats(spark, base), Q.gifts(spark, base),
+                                                         chunk_ms=chunk_ms).collect())
+    full = sorted(tuple(r) for r in A.gift_reply_delay(Q.chats(spark, base), Q.gifts(spark, base),
+                                                      chunk_ms=10**13).collect())
+    assert replies == full
