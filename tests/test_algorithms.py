@@ -155,3 +155,11 @@ def test_next_rows_independent_of_chunking(spark, data_dir, chunk_ms):
     full = sorted(tuple(r) for r in A.gift_reply_delay(Q.chats(spark, base), Q.gifts(spark, base),
                                                       chunk_ms=10**13).collect())
     assert replies == full
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain u00 - n0 - u01 - n1 - ... : one component, found in few rounds.
+    edges = [(f"u{i:02d}", f"n{i}") for i in range(40)] + [(f"u{i + 1:02d}", f"n{i}") for i in range(40)]
+    df = spark.createDataFrame(edges, ["user_id", "user_nick"])
+    comps = G.connected_components(df, "user_id", "user_nick", max_iterations=12).collect()
+    assert {r.component for r in comps} == {"u00"} and {r.size for r in comps} == {41}
