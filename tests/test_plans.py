@@ -1,6 +1,5 @@
 """Plan shape: pruning and pushdown reach the scan, no Python rows, no pair explosions."""
 
-from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
 from liveplex.plans import jobs as J
 from liveplex.plans import queries as Q
