@@ -142,7 +142,8 @@ def write_ingested(classified: DataFrame, event_columns: list[str], out: str) ->
     """
     status = F.coalesce(F.col("reason"), F.lit("valid")).alias("status")
     (classified.select(*event_columns, "reason", status)
-     .write.mode("overwrite").partitionBy("status").parquet(out))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(out))
 
 
 def read_ingested_events(spark: SparkSession, out: str, event_columns: list[str]) -> DataFrame:
