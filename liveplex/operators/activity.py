@@ -202,3 +202,23 @@ def first_gift_delay(chats: DataFrame, gifts: DataFrame) -> DataFrame:
     g = gifts.groupBy(*who).agg(F.min("now_time").alias("first_gift"))
     return (c.join(g, who)
             .withColumn("delay_ms", F.col("first_gift") - F.col("first_chat")))
+
+
+def nick_changes_per_broadcast(chats: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Per broadcast: viewers who changed nickname during it, and how many changes.
+
+    A change is a line whose nickname differs from the same viewer's previous
+    line in the broadcast (order: chat_now, file_name, line_no), so A, B, A
+    counts two changes.
+    """
+    who = BROADCAST + ["user_id"]
+    runs = number_runs(
+        chats.select(*who, "user_nick", "chat_now", "file_name", "line_no"), who,
+        order=["chat_now", "file_name", "line_no"], fields=["user_nick"],
+        chunk=hour_chunk("chat_now", chunk_ms),
+        starts_run=lambda prev, cur: prev["user_nick"] != cur["user_nick"], out="run_no")
+    per_viewer = runs.groupBy(*who).agg((F.max("run_no") - 1).alias("changes"))
+    return (per_viewer.groupBy(*BROADCAST)
+            .agg(F.count(F.when(F.col("changes") > 0, True)).alias("n_changers"),
+                 F.sum(F.col("changes").cast("bigint")).alias("n_changes"),
+                 F.count(F.lit(1)).alias("n_chatters")))

@@ -566,3 +566,8 @@ def gift_senders_by_nick(spark: SparkSession, base: str) -> DataFrame:
 def viewer_first_gift_delay(spark: SparkSession, base: str) -> DataFrame:
     """Per broadcast and viewer, how long after their first chat line they first gifted."""
     return A.first_gift_delay(chats(spark, base), gifts(spark, base))
+
+
+def nick_changes_per_broadcast(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast, how many chatters changed nickname during it and how often."""
+    return A.nick_changes_per_broadcast(chats(spark, base))

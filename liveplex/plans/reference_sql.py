@@ -533,7 +533,21 @@ JOIN (SELECT bj_id, b_start_time, user_id, min(now_time) AS first_gift FROM vali
   USING (bj_id, b_start_time, user_id)
 """
 
+NICK_CHANGES_PER_BROADCAST_SQL = with_(VALID_CHAT) + """
+SELECT bj_id, b_start_time, count(*) FILTER (WHERE changes > 0) AS n_changers,
+       sum(changes)::BIGINT AS n_changes, count(*) AS n_chatters
+FROM (SELECT bj_id, b_start_time, user_id, sum(brk) AS changes FROM (
+        SELECT bj_id, b_start_time, user_id,
+               CASE WHEN lag(user_nick) OVER w IS NOT NULL AND lag(user_nick) OVER w <> user_nick
+                    THEN 1 ELSE 0 END AS brk
+        FROM valid_chat
+        WINDOW w AS (PARTITION BY bj_id, b_start_time, user_id ORDER BY chat_now, file_name, line_no))
+      GROUP BY ALL)
+GROUP BY bj_id, b_start_time
+"""
+
 ORACLES = {
+    "nick_changes_per_broadcast": NICK_CHANGES_PER_BROADCAST_SQL,
     "gift_senders_by_nick": GIFT_SENDERS_BY_NICK_SQL,
     "viewer_first_gift_delay": VIEWER_FIRST_GIFT_DELAY_SQL,
     "gift_sender_lookup": GIFT_SENDER_LOOKUP_SQL,
