@@ -222,3 +222,20 @@ def nick_changes_per_broadcast(chats: DataFrame, chunk_ms: int = 3_600_000) -> D
             .agg(F.count(F.when(F.col("changes") > 0, True)).alias("n_changers"),
                  F.sum(F.col("changes").cast("bigint")).alias("n_changes"),
                  F.count(F.lit(1)).alias("n_chatters")))
+
+
+def gift_bursts(gifts: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Minutes of a broadcast whose balloon total is at least ``factor`` times its median minute.
+
+    The median is over the broadcast's minutes that had gifts (exact, linear
+    interpolation); a broadcast has at most a few hundred such minutes, so the
+    per-broadcast median is a small aggregate.
+    """
+    minute = (F.col("now_time") - F.pmod(F.col("now_time"), F.lit(60000))).alias("minute_start")
+    per_minute = (gifts.groupBy(*BROADCAST, minute)
+                  .agg(F.sum(F.col("balloon_num").cast("bigint")).alias("balloons")))
+    medians = per_minute.groupBy(*BROADCAST).agg(
+        F.percentile(F.col("balloons"), F.lit(0.5)).alias("median_minute"))
+    return (per_minute.join(medians, BROADCAST)
+            .where(F.col("balloons") >= F.lit(factor) * F.col("median_minute"))
+            .select(*BROADCAST, "minute_start", "balloons", "median_minute"))

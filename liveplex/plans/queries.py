@@ -571,3 +571,8 @@ def viewer_first_gift_delay(spark: SparkSession, base: str) -> DataFrame:
 def nick_changes_per_broadcast(spark: SparkSession, base: str) -> DataFrame:
     """Per broadcast, how many chatters changed nickname during it and how often."""
     return A.nick_changes_per_broadcast(chats(spark, base))
+
+
+def gift_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast, minutes with at least three times its median minute of balloons."""
+    return A.gift_bursts(gifts(spark, base), 3.0)

@@ -546,7 +546,17 @@ FROM (SELECT bj_id, b_start_time, user_id, sum(brk) AS changes FROM (
 GROUP BY bj_id, b_start_time
 """
 
+GIFT_BURSTS_SQL = with_(VALID_GIFT) + """
+, m AS (SELECT bj_id, b_start_time, now_time - (now_time % 60000) AS minute_start,
+               sum(balloon_num)::BIGINT AS balloons FROM valid_gift GROUP BY ALL),
+  med AS (SELECT bj_id, b_start_time, quantile_cont(balloons, 0.5) AS median_minute
+          FROM m GROUP BY ALL)
+SELECT m.bj_id, m.b_start_time, m.minute_start, m.balloons, med.median_minute
+FROM m JOIN med USING (bj_id, b_start_time) WHERE m.balloons >= 3.0 * med.median_minute
+"""
+
 ORACLES = {
+    "gift_bursts": GIFT_BURSTS_SQL,
     "nick_changes_per_broadcast": NICK_CHANGES_PER_BROADCAST_SQL,
     "gift_senders_by_nick": GIFT_SENDERS_BY_NICK_SQL,
     "viewer_first_gift_delay": VIEWER_FIRST_GIFT_DELAY_SQL,
