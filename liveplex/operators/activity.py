@@ -239,3 +239,25 @@ def gift_bursts(gifts: DataFrame, factor: float = 3.0) -> DataFrame:
     return (per_minute.join(medians, BROADCAST)
             .where(F.col("balloons") >= F.lit(factor) * F.col("median_minute"))
             .select(*BROADCAST, "minute_start", "balloons", "median_minute"))
+
+
+def viewer_return_rate(chats: DataFrame) -> DataFrame:
+    """Per broadcast: its chatters, how many chat again in the broadcaster's next broadcast.
+
+    Broadcasts of a broadcaster are ordered by start; the last one has no next
+    broadcast and a NULL share. Chatters are joined to the next broadcast's
+    chatters on (broadcaster, viewer, next start), an equi-join.
+    """
+    chatters = chats.select(*BROADCAST, "user_id").distinct()
+    starts = chats.select(*BROADCAST).distinct()
+    following = starts.withColumn("next_start", F.lead("b_start_time").over(
+        Window.partitionBy("bj_id").orderBy("b_start_time")))
+    later = chatters.select("bj_id", F.col("b_start_time").alias("next_start"), "user_id",
+                            F.lit(1).alias("returned"))
+    return (chatters.join(following, BROADCAST)
+            .join(later, ["bj_id", "next_start", "user_id"], "left")
+            .groupBy(*BROADCAST, "next_start")
+            .agg(F.count(F.lit(1)).alias("n_chatters"), F.count("returned").alias("n_returning"))
+            .withColumn("share", F.when(F.col("next_start").isNotNull(),
+                                        F.col("n_returning").cast("double") / F.col("n_chatters")))
+            .select(*BROADCAST, "next_start", "n_chatters", "n_returning", "share"))

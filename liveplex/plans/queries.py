@@ -576,3 +576,8 @@ def nick_changes_per_broadcast(spark: SparkSession, base: str) -> DataFrame:
 def gift_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Per broadcast, minutes with at least three times its median minute of balloons."""
     return A.gift_bursts(gifts(spark, base), 3.0)
+
+
+def viewer_return_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast, the share of its chatters who chat in the broadcaster's next broadcast."""
+    return A.viewer_return_rate(chats(spark, base))

@@ -555,7 +555,21 @@ SELECT m.bj_id, m.b_start_time, m.minute_start, m.balloons, med.median_minute
 FROM m JOIN med USING (bj_id, b_start_time) WHERE m.balloons >= 3.0 * med.median_minute
 """
 
+VIEWER_RETURN_RATE_SQL = with_(VALID_CHAT) + """
+, c AS (SELECT DISTINCT bj_id, b_start_time, user_id FROM valid_chat),
+  s AS (SELECT bj_id, b_start_time,
+               lead(b_start_time) OVER (PARTITION BY bj_id ORDER BY b_start_time) AS next_start
+        FROM (SELECT DISTINCT bj_id, b_start_time FROM valid_chat))
+SELECT c.bj_id, c.b_start_time, s.next_start, count(*) AS n_chatters,
+       count(n.user_id) AS n_returning,
+       CASE WHEN s.next_start IS NOT NULL THEN count(n.user_id) / count(*) END AS share
+FROM c JOIN s USING (bj_id, b_start_time)
+LEFT JOIN c n ON n.bj_id = c.bj_id AND n.b_start_time = s.next_start AND n.user_id = c.user_id
+GROUP BY c.bj_id, c.b_start_time, s.next_start
+"""
+
 ORACLES = {
+    "viewer_return_rate": VIEWER_RETURN_RATE_SQL,
     "gift_bursts": GIFT_BURSTS_SQL,
     "nick_changes_per_broadcast": NICK_CHANGES_PER_BROADCAST_SQL,
     "gift_senders_by_nick": GIFT_SENDERS_BY_NICK_SQL,
