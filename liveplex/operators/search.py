@@ -25,14 +25,16 @@ def search(df: DataFrame, field: str, term: str, match: str = "exact") -> DataFr
     raise ValueError("match must be 'exact' or 'token'")
 
 
-def read_csv_table(spark, path: str, **types) -> DataFrame:
+def read_csv_table(spark, path: str, multi_line: bool = False, **types) -> DataFrame:
     """A CSV file with a header and standard quoting, column types inferred.
 
     Spaces around values are kept and an empty field is NULL; ``types``
     widens named columns after inference (for example an id inferred as int).
+    ``multi_line`` allows quoted line breaks inside values, at the price of
+    reading each file in one task.
     """
     df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("quote", '"').option("escape", '"').option("multiLine", True)
+          .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.withColumns({name: F.col(name).cast(t) for name, t in types.items()}) if types else df
@@ -42,5 +44,9 @@ FILM_COLUMNS = ["film_id", "name", "release_year", "genre", "runtime_min", "rati
 
 
 def read_films_csv(spark, path: str) -> DataFrame:
-    """The film list from CSV, with inferred types and a bigint id."""
-    return read_csv_table(spark, path, film_id="bigint").select(*FILM_COLUMNS)
+    """The film list from CSV, with inferred types and a bigint id.
+
+    Titles may hold quoted line breaks; the list is small, so it is read with
+    multi-line records.
+    """
+    return read_csv_table(spark, path, multi_line=True, film_id="bigint").select(*FILM_COLUMNS)
