@@ -40,3 +40,17 @@ def test_time_joins_are_equi_joins(spark, data_dir):
     for df in [Q.chats_near_gifts(spark, base), Q.chats_after_gift_unbounded(spark, base)]:
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    for name in ["top_gift_senders", "nick_first_messages"]:
+        plan = _plan(getattr(Q, name)(spark, base))
+        limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line]
+        assert any(line.rstrip().endswith("Partial") for line in limits), name
+
+
+def test_lookup_narrows_lines_before_grouping(spark, data_dir):
+    plan = _plan(Q.messages_while_nick(spark, f"{data_dir}/sf0.001"))
+    aggregate_input = plan.split("HashAggregate")[-1]
+    assert "Join" in aggregate_input
