@@ -22,19 +22,22 @@ def _col(c: Column | str) -> Column:
 
 
 def java_string_hash(text: Column | str) -> Column:
-    """The JDK ``String.hashCode`` of a non-empty ``text`` as an unsigned 32-bit bigint.
+    """The JDK ``String.hashCode`` of ``text`` as an unsigned 32-bit bigint.
 
-    The string is encoded as UTF-16 code units (4 hex digits each) and folded
-    with ``h = (31 * h + unit) mod 2^32``. It stays in bigint so ANSI mode
-    never sees an int overflow.
+    The hash folds ``h = (31 * h + unit) mod 2^32`` over UTF-16 code units.
+    Characters are taken as code points; one outside the Basic Multilingual
+    Plane contributes its two surrogate units. It stays in bigint so ANSI
+    mode never sees an int overflow.
     """
-    units = F.hex(F.encode(_col(text), "UTF-16BE"))
-    return F.aggregate(
-        F.sequence(F.lit(0), (F.length(units) / 4 - 1).cast("int")),
-        F.lit(0).cast("bigint"),
-        lambda h, i: (h * 31 + F.conv(F.substring(units, i * 4 + 1, 4), 16, 10).cast("bigint"))
-        % F.lit(4294967296),
-    )
+    s = _col(text)
+    positions = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(
+        F.array().cast("array<int>"))
+    points = F.transform(positions, lambda i: F.ascii(F.substring(s, i, 1)))
+    units = F.flatten(F.transform(points, lambda c: F.when(c > 65535, F.array(
+        F.lit(55296) + F.shiftright(c - 65536, 10),
+        F.lit(56320) + (c - 65536).bitwiseAND(F.lit(1023)))).otherwise(F.array(c))))
+    return F.aggregate(units, F.lit(0).cast("bigint"),
+                       lambda h, u: (h * 31 + u) % F.lit(4294967296))
 
 
 def salt_bucket(bj_id: Column | str, family: Column | str, buckets: int) -> Column:

@@ -67,3 +67,22 @@ def test_amounts(spark):
                     unpack_amount(pack_amount(F.col("a"))).alias("b")).collect()
     assert got[0].h == "00000064" and got[1].h == "FFFFFFFF"
     assert all(r.a == r.b for r in got)
+
+
+def _jdk_hash(text):
+    data = text.encode("utf-16-be", "surrogatepass")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    return h
+
+
+def test_java_string_hash_matches_jdk_rule(spark):
+    import random
+    rng = random.Random(7)
+    alphabet = ["a", "Z", "0", "^", " ", "\x00", "é", "토", "마", "😀", "🍀", "𝄞", "　"]
+    texts = ["", "x", "\x00", "😀😀"] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 40)))
+                                      for _ in range(200)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(java_string_hash("s")).collect()]
+    assert got == [_jdk_hash(t) for t in texts]
