@@ -29,15 +29,23 @@ def java_string_hash(text: Column | str) -> Column:
     Plane contributes its two surrogate units. It stays in bigint so ANSI
     mode never sees an int overflow.
     """
+    return F.aggregate(utf16_units(text), F.lit(0).cast("bigint"),
+                       lambda h, u: (h * 31 + u) % F.lit(4294967296))
+
+
+def utf16_units(text: Column | str) -> Column:
+    """The UTF-16 code units of ``text`` as ``array<int>``.
+
+    Characters are taken as code points; one outside the Basic Multilingual
+    Plane becomes its high and low surrogate.
+    """
     s = _col(text)
     positions = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(
         F.array().cast("array<int>"))
     points = F.transform(positions, lambda i: F.ascii(F.substring(s, i, 1)))
-    units = F.flatten(F.transform(points, lambda c: F.when(c > 65535, F.array(
+    return F.flatten(F.transform(points, lambda c: F.when(c > 65535, F.array(
         F.lit(55296) + F.shiftright(c - 65536, 10),
         F.lit(56320) + (c - 65536).bitwiseAND(F.lit(1023)))).otherwise(F.array(c))))
-    return F.aggregate(units, F.lit(0).cast("bigint"),
-                       lambda h, u: (h * 31 + u) % F.lit(4294967296))
 
 
 def salt_bucket(bj_id: Column | str, family: Column | str, buckets: int) -> Column:
