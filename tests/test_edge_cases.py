@@ -198,3 +198,11 @@ def test_constant_family(spark):
     rows = [dict(b_start_time="1000000"), dict(b_start_time="1000001", line_no=2, chat_text="x")]
     cells = C.chat_cells(L.chat_events(chat_log(spark, rows)), family="chat").collect()
     assert len(cells) == 1 and cells[0].family == "chat" and cells[0].messages == ["hi", "x"]
+
+
+def test_dedup_tells_null_from_empty(spark):
+    from liveplex.operators.activity import chat_line_dedup
+    rows = [dict(user_titles=None, file_name="f1", line_no=3), dict(user_titles="", file_name="f1", line_no=4),
+            dict(user_titles=None, file_name="f0", line_no=9), dict(user_titles=None, file_name="f2", line_no=1)]
+    got = sorted((r.file_name, r.line_no, r.copies) for r in chat_line_dedup(chat_log(spark, rows)).collect())
+    assert got == [("f0", 9, 3), ("f1", 4, 1)]
