@@ -207,9 +207,11 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     splits = splits.select("file_path", "block_start", "first_row",
                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"))
     prefix = re.escape(_folder_path(folder)) + "/"
+    # File paths arrive percent-encoded (a space is %20); decode them, keeping "+" as is.
+    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     return (lines.join(splits, ["file_path", "block_start"])
             .select("value",
-                    F.regexp_extract("file_path", "^(?:file:)?(?:/{2})?.*?" + prefix + "(.*)$", 1)
+                    F.regexp_extract(decoded, "^(?:file:)?(?:/{2})?.*?" + prefix + "(.*)$", 1)
                     .alias("file_name"),
                     (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1)
                     .alias("line_no")))

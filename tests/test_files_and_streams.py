@@ -118,3 +118,10 @@ def test_alert_and_totals_streams(spark, tmp_path):
     S.gift_totals_stream(spark, landing, troot, str(tmp_path / "ck2")).awaitTermination()
     row = spark.read.parquet(f"{troot}/totals").first()
     assert (row.n_gifts, row.balloons, row.last_gift) == (4, 30012, 9)
+
+
+def test_text_reader_keeps_odd_folder_and_file_names(spark, tmp_path):
+    folder = str(tmp_path / "land ing")
+    _write(f"{folder}/채팅/chat_2026030201 +%.log", [_chat_line(0)])
+    rows = L.read_chat_text(spark, folder).select("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no) for r in rows] == [("채팅/chat_2026030201 +%.log", 1)]
