@@ -206,3 +206,12 @@ def test_dedup_tells_null_from_empty(spark):
             dict(user_titles=None, file_name="f0", line_no=9), dict(user_titles=None, file_name="f2", line_no=1)]
     got = sorted((r.file_name, r.line_no, r.copies) for r in chat_line_dedup(chat_log(spark, rows)).collect())
     assert got == [("f0", 9, 3), ("f1", 4, 1)]
+
+
+def test_gift_amount_rules(spark):
+    amounts = [" 50", "1e3", "3000000000", "0", "-5", "+7", "007", None]
+    raw = gift_log(spark, [dict(balloon_num=a) for a in amounts])
+    valid = {r.line_no: r.balloon_num for r in L.gift_events(raw).collect()}
+    reasons = {r.line_no: r.reason for r in L.gift_rejects(raw).collect()}
+    assert valid == {4: 0, 5: -5, 6: 7, 7: 7}
+    assert reasons == {1: "bad_number", 2: "bad_number", 3: "bad_number", 8: "short"}
