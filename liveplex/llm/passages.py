@@ -39,9 +39,10 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    return tuple(np.multiply.accumulate(np.concatenate(([1], np.full(size - 1, x, np.uint64))).astype(np.uint64))
-                 for x in (_BASE, inverse))
+    factors = np.empty((2, size), np.uint64)
+    factors[0], factors[1] = _BASE, pow(_BASE, -1, 1 << 64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
 
 
 def blocks(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -227,3 +227,12 @@ def test_search_equals_brute_force(spark, monkeypatch):
         best = sorted((-dot(v), i) for i, v in fine.items() if i != q)[:20]
         assert found.pop(q) == [(i, -s, n + 1) for n, (s, i) in enumerate(best)]
     assert not found and topk.top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_equal_passages_share_anchors_and_anchors_are_sparse():
+    rnd = random.Random(4)
+    prose = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n)).encode()
+    shared = prose(3000)
+    found = [passages.blocks(prose(n) + shared) for n in (1000, 1777)]
+    anchors = [{int(a) for a in x[0]} for x in found]
+    assert all(len(x[0]) < 60 for x in found) and len(anchors[0] & anchors[1]) > 10
