@@ -145,7 +145,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, kee
     every = stored(docs.select("doc_id", "sign", "text").mapInArrow(
         cut, f"{key}, anchor long, kind long, first int, last int"), "blocks")
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("kind").alias("a"), F.max("kind").alias("b"))
-    shared = shared.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+    # Stored first, so that Spark can split the join's partitions where an anchor is very common.
+    shared = stored(shared.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "anchors")
     near = stored(every.join(shared, "anchor"), "shared-blocks")
 
     place = F.struct("doc_id", "sign", "first", "last")
