@@ -130,7 +130,8 @@ def read_records(files: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit) of every record in the files of ``write_records``."""
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    tasks = files.select("shard", "path", "width", before.alias("before")).repartition("shard")
+    count = (files.agg(F.max("shard")).first()[0] or 0) + 1
+    tasks = files.select("shard", "path", "width", before.alias("before")).repartitionById(count, F.col("shard"))
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((name, row["before"] + at, len(ids), ids.tobytes()) for batch in source for row in batch.to_pylist()
