@@ -39,13 +39,9 @@ def utf16_units(text: Column | str) -> Column:
     Characters are taken as code points; one outside the Basic Multilingual
     Plane becomes its high and low surrogate.
     """
-    s = _col(text)
-    positions = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(
-        F.array().cast("array<int>"))
-    points = F.transform(positions, lambda i: F.ascii(F.substring(s, i, 1)))
-    return F.flatten(F.transform(points, lambda c: F.when(c > 65535, F.array(
-        F.lit(55296) + F.shiftright(c - 65536, 10),
-        F.lit(56320) + (c - 65536).bitwiseAND(F.lit(1023)))).otherwise(F.array(c))))
+    digits = F.hex(F.encode(_col(text), "UTF-16BE"))
+    return F.transform(F.regexp_extract_all(digits, F.lit("[0-9A-F]{4}"), F.lit(0)),
+                       lambda unit: F.conv(unit, 16, 10).cast("int"))
 
 
 def salt_bucket(bj_id: Column | str, family: Column | str, buckets: int) -> Column:

@@ -170,33 +170,18 @@ def chat_line_dedup(raw: DataFrame) -> DataFrame:
     """Valid chat lines, each delivery once, kept at its first delivery with its copy count.
 
     Two lines are the same delivery when all log fields are equal as text
-    (NULL equal to NULL). Equal lines have equal 64-bit hashes, so a line
-    whose hash occurs once is unique and passes straight through (an
-    anti-join against the small set of repeated hashes); only lines sharing
-    a hash are grouped on all fields. The full-width shuffle therefore covers
-    the candidate copies, not the whole log.
+    (NULL equal to NULL). One scan and one exchange: lines are grouped on all
+    fields, after copies within a task have been merged.
     """
     text_copies = raw.withColumns({"_raw_start": F.col("b_start_time"),
                                    "_raw_now": F.col("chat_now")})
     valid = classify_chat(text_copies).where(F.col("reason").isNull())
     fields = [F.col("_raw_start") if f == "b_start_time" else
               F.col("_raw_now") if f == "chat_now" else F.col(f) for f in CHAT_FIELDS]
-    # A NULL field and an empty one must differ, so NULLs hash as a marker plus position.
-    marked = [F.coalesce(c, F.lit(f"\u0000null{i}")) for i, c in enumerate(fields)]
-    hashed = valid.withColumn("_h", F.xxhash64(*marked, F.lit(len(fields))))
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_h"))
-    out = ["file_name", "line_no", "bj_id", "b_start_time", "user_id", "user_nick",
-           "chat_text", "chat_now"]
-    unique = (hashed.join(repeated, "_h", "left_anti")
-              .select(*out, F.lit(1).alias("copies")))
     first = F.min(F.struct("file_name", "line_no", "b_start_time", "chat_now"))
-    copies = (hashed.join(repeated, "_h", "left_semi").groupBy(*fields)
-              .agg(first.alias("f"), F.count(F.lit(1)).cast("int").alias("copies"))
-              .select(F.col("f.file_name").alias("file_name"), F.col("f.line_no").alias("line_no"),
-                      "bj_id", F.col("f.b_start_time").alias("b_start_time"), "user_id",
-                      "user_nick", "chat_text", F.col("f.chat_now").alias("chat_now"), "copies"))
-    return unique.unionByName(copies)
+    return (valid.groupBy(*fields).agg(first.alias("f"), F.count(F.lit(1)).cast("int").alias("copies"))
+            .select("f.file_name", "f.line_no", "bj_id", "f.b_start_time", "user_id", "user_nick",
+                    "chat_text", "f.chat_now", "copies"))
 
 
 def field_value_counts(raw: DataFrame, fields: list[str] = CHAT_FIELDS) -> DataFrame:

@@ -29,16 +29,23 @@ def holdout_split(user_col: str, test_share: float = 0.2):
     return F.when(bucket < int(test_share * 1000), F.lit("test")).otherwise(F.lit("train"))
 
 
-def chatter_features(chats: DataFrame, gifts: DataFrame) -> DataFrame:
-    """One row per (broadcast, chatter): chat activity features and the gift label."""
-    feats = (chats.groupBy(*BROADCAST, "user_id")
+def chatter_features(chats: DataFrame, gifts: DataFrame, cutoff_minutes: int = 60) -> DataFrame:
+    """One row per (broadcast, chatter): early chat activity and whether a gift follows.
+
+    Features see only lines before the cutoff, counted from the broadcast's start,
+    and the label only gifts from the cutoff on. Who chats later has no activity yet.
+    """
+    cutoff = F.col("b_start_time") + cutoff_minutes * 60_000
+    chatters = chats.select(*BROADCAST, "user_id").distinct()
+    feats = (chats.where(F.col("chat_now") < cutoff).groupBy(*BROADCAST, "user_id")
              .agg(F.count(F.lit(1)).cast("double").alias("n_lines"),
                   F.count_distinct(F.floor(F.col("chat_now") / 60000)).cast("double").alias("n_minutes"),
                   ((F.max("chat_now") - F.min("chat_now")) / 60000.0).alias("active_minutes"),
                   F.avg(F.length("chat_text")).alias("mean_chars"),
                   ((F.min("chat_now") - F.first("b_start_time")) / 60000.0).alias("minutes_after_start"),
                   F.count_distinct("user_nick").cast("double").alias("n_nicknames")))
-    gifted = gifts.select(*BROADCAST, "user_id").distinct().withColumn("label", F.lit(1.0))
+    feats = chatters.join(feats, BROADCAST + ["user_id"], "left").na.fill(0.0, PROPENSITY_FEATURES)
+    gifted = gifts.where(F.col("now_time") >= cutoff).select(*BROADCAST, "user_id").distinct().withColumn("label", F.lit(1.0))
     return (feats.join(gifted, BROADCAST + ["user_id"], "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0)))
             .withColumn("split", holdout_split("user_id")))

@@ -93,11 +93,15 @@ def write_index(index: DataFrame, path: str, search_field: str = "userNick",
                 shards: int | None = None) -> None:
     """Replace the index at ``path``, range-partitioned and sorted on the search field.
 
+    The other columns break ties, so a nickname that very many viewers share is
+    spread over several files.
+
     ``shards`` is the number of files (key ranges); by default the session's
     shuffle parallelism.
     """
-    (index.repartitionByRange(shards or TB.write_parallelism(index), search_field)
-     .sortWithinPartitions(search_field, *[c for c in index.columns if c != search_field])
+    order = [search_field, *(c for c in index.columns if c != search_field)]
+    (index.repartitionByRange(shards or TB.write_parallelism(index), *order)
+     .sortWithinPartitions(*order)
      .write.mode("overwrite").parquet(path))
 
 
@@ -107,6 +111,26 @@ def build_nick_index(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame
     return spark.read.parquet(out)
 
 
+def build_nick_store(spark: SparkSession, raw: DataFrame, out: str, buckets: int = 1) -> None:
+    """Store the nickname index and the cells of a chat log below ``out``, for lookups."""
+    build_nick_index(spark, raw, f"{out}/index")
+    load_chat_cells(spark, raw, f"{out}/chat", buckets)
+
+
+def lookup_nicks(spark: SparkSession, store: str, nicks: list[str] | DataFrame) -> DataFrame:
+    """What was said under nicknames, from the tables of ``build_nick_store`` alone.
+
+    ``nicks`` is a list or a table with a column ``userNick``. A list reaches the
+    index scan as a filter. Of the cell table only the hits' broadcasts are read.
+    """
+    index = TB.read_index(spark, f"{store}/index")
+    if isinstance(nicks, DataFrame):
+        hits = index.join(nicks.select("userNick").distinct(), "userNick", "left_semi")
+    else:
+        hits = index.where(F.col("userNick").isin(*nicks) if nicks else F.lit(False))
+    return N.messages_while_nick(hits, TB.read_chat_cells(spark, f"{store}/chat/cells"))
+
+
 def build_gift_sender_index(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Build the gift sender index from a gift log and store it sorted by nickname."""
     write_index(N.gift_sender_index(L.gift_events(raw)), out)
@@ -125,8 +149,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="liveplex.plans.jobs")
     parser.add_argument("job", nargs="?", default="export-gifts",
                         choices=["load-chat-cells", "load-gift-cells", "export-gifts",
-                                 "export-chats", "build-nick-index"])
-    parser.add_argument("--input", required=True, help="log table (Parquet) or text folder")
+                                 "export-chats", "build-nick-index", "build-nick-store", "lookup-nicks"])
+    parser.add_argument("--input", required=True,
+                        help="log table (Parquet) or text folder; for lookup-nicks the store")
+    parser.add_argument("--nick", action="append", default=[], help="a nickname to look up; may be repeated")
     parser.add_argument("--output", required=True)
     parser.add_argument("--text", action="store_true", help="input is a folder of TSV log files")
     parser.add_argument("--buckets", type=int, default=1)
@@ -134,6 +160,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = get_session(f"liveplex-{args.job}")
+    if args.job == "lookup-nicks":
+        lookup_nicks(spark, args.input, args.nick).write.parquet(args.output)
+        return 0
     kind = "gift" if "gift" in args.job else "chat"
     raw = _read_log(spark, args.input, kind, args.text)
     if args.job == "load-chat-cells":
@@ -144,6 +173,8 @@ def main(argv: list[str] | None = None) -> int:
         export_gifts(spark, raw, args.output, args.buckets)
     elif args.job == "export-chats":
         export_chats(spark, raw, args.output, args.buckets)
+    elif args.job == "build-nick-store":
+        build_nick_store(spark, raw, args.output, args.buckets)
     else:
         build_nick_index(spark, raw, args.output)
     return 0

@@ -10,6 +10,7 @@ return what they read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +122,13 @@ def nick_index_lookup(spark: SparkSession, base: str) -> DataFrame:
     return N.index_lookup(hits, nick_queries(spark, base))
 
 
+def stored_nick_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Store index and cells once, then answer the asked nicknames from them alone."""
+    store = _scratch(spark, "nick-store")
+    J.build_nick_store(spark, chat_log(spark, base), store)
+    return J.lookup_nicks(spark, store, N.asked_nicknames(nick_queries(spark, base)))
+
+
 def nick_last_seen(spark: SparkSession, base: str) -> DataFrame:
     return N.nick_last_seen(chats(spark, base))
 
@@ -255,7 +263,10 @@ def gift_export(spark: SparkSession, base: str) -> DataFrame:
 
 def cell_bucket_layout(spark: SparkSession, base: str, buckets: int = 12) -> DataFrame:
     """Cells laid out one partition per salt bucket; one report row per bucket."""
-    return C.bucket_layout_report(C.cluster_cells(chat_cells(spark, base, buckets), buckets))
+    out = _scratch(spark, "bucket-layout")
+    laid_out = C.cluster_cells(chat_cells(spark, base, buckets), buckets)
+    laid_out.write.parquet(f"{out}/cells")
+    return C.bucket_layout_report(spark.read.schema(laid_out.schema).parquet(f"{out}/cells"))
 
 
 def cell_keys_local_time(spark: SparkSession, base: str, buckets: int = 5,
@@ -279,8 +290,9 @@ def cell_table_create_once(spark: SparkSession, base: str) -> DataFrame:
     TB.create_cell_table(cells, f"{db}.chat_cells")
     try:
         TB.create_cell_table(cells, f"{db}.chat_cells")
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
     else:
         raise RuntimeError("creating an existing cell table did not fail")
     return spark.table(f"{db}.chat_cells").select(*C.CHAT_CELL_COLUMNS)
@@ -328,10 +340,21 @@ def nick_index_purge(spark: SparkSession, base: str, cutoff_ms: int = PURGE_CUTO
 # ---------------------------------------------------------------------------
 
 def busiest_viewer(cells: DataFrame) -> tuple[str, str]:
-    """(family, qualifier) with most cells, ties by family then qualifier."""
+    """(family, qualifier) with most cells, ties by family then qualifier; empty texts without cells."""
     row = (cells.groupBy("family", "qualifier").count()
            .orderBy(F.col("count").desc(), "family", "qualifier").first())
-    return row["family"], row["qualifier"]
+    return (row["family"], row["qualifier"]) if row else ("", "")
+
+
+def chosen_viewer(cells: DataFrame, family: str | None, viewer: str | None) -> tuple[str, str]:
+    """The given broadcast and viewer; what isn't given is the busiest one."""
+    if family is not None and viewer is not None:
+        return family, viewer
+    if family is not None:
+        cells = cells.where(F.col("family") == family)
+    if viewer is not None:
+        cells = cells.where(F.col("qualifier") == viewer)
+    return busiest_viewer(cells)
 
 
 def chat_family_view(spark: SparkSession, base: str) -> DataFrame:
@@ -346,35 +369,39 @@ def family_view_flatten(spark: SparkSession, base: str) -> DataFrame:
     return V.flatten_family_view(V.chat_family_view(chat_cells(spark, base)))
 
 
-def viewer_column_view(spark: SparkSession, base: str) -> DataFrame:
+def viewer_column_view(spark: SparkSession, base: str, family: str | None = None,
+                       viewer: str | None = None) -> DataFrame:
     cells = chat_cells(spark, base)
-    family, viewer = busiest_viewer(cells)
+    family, viewer = chosen_viewer(cells, family, viewer)
     return V.register_view(V.column_view(cells, family, viewer), "viewer_chat_column")
 
 
-def named_viewer_columns(spark: SparkSession, base: str) -> DataFrame:
+def named_viewer_columns(spark: SparkSession, base: str, family: str | None = None,
+                         viewer: str | None = None, other: str | None = None) -> DataFrame:
+    """Two viewers' messages side by side; by default the two busiest of the broadcast."""
     cells = chat_cells(spark, base)
-    family, first = busiest_viewer(cells)
-    second = (cells.where((F.col("family") == family) & (F.col("qualifier") != first))
-              .groupBy("qualifier").count()
-              .orderBy(F.col("count").desc(), "qualifier").first()["qualifier"])
-    return V.named_viewer_columns(cells, family, first, second)
+    family, first = chosen_viewer(cells, family, viewer)
+    if other is None:
+        _, other = busiest_viewer(cells.where((F.col("family") == family) & (F.col("qualifier") != first)))
+    return V.named_viewer_columns(cells, family, first, other)
 
 
 def _first_second(cells: DataFrame, family: str, viewer: str) -> int:
-    return V.viewer_cells(cells, family, viewer).agg(F.min(F.floor(F.col("ts") / 1000))).first()[0]
+    return V.viewer_cells(cells, family, viewer).agg(F.min(F.floor(F.col("ts") / 1000))).first()[0] or 0
 
 
-def viewer_chats_between(spark: SparkSession, base: str) -> DataFrame:
+def viewer_chats_between(spark: SparkSession, base: str, family: str | None = None,
+                         viewer: str | None = None) -> DataFrame:
     cells = chat_cells(spark, base)
-    family, viewer = busiest_viewer(cells)
+    family, viewer = chosen_viewer(cells, family, viewer)
     lo = _first_second(cells, family, viewer)
     return V.between_seconds(cells, family, viewer, lo, lo + 3600)
 
 
-def viewer_chats_at_second(spark: SparkSession, base: str) -> DataFrame:
+def viewer_chats_at_second(spark: SparkSession, base: str, family: str | None = None,
+                           viewer: str | None = None) -> DataFrame:
     cells = chat_cells(spark, base)
-    family, viewer = busiest_viewer(cells)
+    family, viewer = chosen_viewer(cells, family, viewer)
     return V.at_second(cells, family, viewer, _first_second(cells, family, viewer))
 
 
@@ -382,23 +409,26 @@ def row_viewer_lists(spark: SparkSession, base: str) -> DataFrame:
     return V.row_viewer_lists(gift_cells(spark, base))
 
 
-def viewer_activity_types(spark: SparkSession, base: str) -> DataFrame:
+def viewer_activity_types(spark: SparkSession, base: str, family: str | None = None,
+                          viewer: str | None = None) -> DataFrame:
     gcells = gift_cells(spark, base)
-    family, viewer = busiest_viewer(gcells)
+    family, viewer = chosen_viewer(gcells, family, viewer)
     return V.activity_types(gcells, chat_cells(spark, base), family, viewer)
 
 
-def viewer_payload_union(spark: SparkSession, base: str) -> DataFrame:
+def viewer_payload_union(spark: SparkSession, base: str, family: str | None = None,
+                         viewer: str | None = None) -> DataFrame:
     gcells = gift_cells(spark, base)
-    family, viewer = busiest_viewer(gcells)
+    family, viewer = chosen_viewer(gcells, family, viewer)
     return V.payload_union(gcells, chat_cells(spark, base), family, viewer)
 
 
-def viewer_gift_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def viewer_gift_snapshot(spark: SparkSession, base: str, family: str | None = None,
+                         viewer: str | None = None) -> DataFrame:
     """CTAS of one viewer's raw gift payloads into a new managed table."""
     from liveplex.plans import tables as TB
     gcells = gift_cells(spark, base)
-    family, viewer = busiest_viewer(gcells)
+    family, viewer = chosen_viewer(gcells, family, viewer)
     root = _scratch(spark, "gift-db")
     db = "liveplex_gifts_" + root.rsplit("-", 1)[-1]
     TB.fresh_database(spark, db, root)
@@ -406,11 +436,12 @@ def viewer_gift_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(f"{db}.viewer_star")
 
 
-def viewer_column_avro_copy(spark: SparkSession, base: str) -> DataFrame:
+def viewer_column_avro_copy(spark: SparkSession, base: str, family: str | None = None,
+                            viewer: str | None = None) -> DataFrame:
     """Insert one viewer's column view into an external Avro table; read it back."""
     from liveplex.plans import tables as TB
     cells = chat_cells(spark, base)
-    family, viewer = busiest_viewer(cells)
+    family, viewer = chosen_viewer(cells, family, viewer)
     root = _scratch(spark, "avro")
     name = "liveplex_chat_avro_" + root.rsplit("-", 1)[-1]
     TB.create_external_table(spark, name, "key STRING, chat STRING, ts TIMESTAMP",
@@ -427,9 +458,10 @@ def first_cell_per_row(spark: SparkSession, base: str) -> DataFrame:
     return V.first_cell_per_row(chat_cells(spark, base))
 
 
-def viewer_scan_head(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+def viewer_scan_head(spark: SparkSession, base: str, n: int = 10, family: str | None = None,
+                     viewer: str | None = None) -> DataFrame:
     cells = chat_cells(spark, base)
-    family, viewer = busiest_viewer(cells)
+    family, viewer = chosen_viewer(cells, family, viewer)
     return V.scan_head(cells, family, viewer, n)
 
 
@@ -446,14 +478,12 @@ def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
     V.register_view(V.chat_family_view(chat_cells(spark, base)), "chat_family")
     V.register_view(V.gift_family_view(gift_cells(spark, base)), "star_family")
     text = """
-        SELECT c.family, count(DISTINCT c.key) AS chat_rows,
-               count(DISTINCT g.key) AS big_gift_rows
-        FROM chat_family c
-        LEFT JOIN (SELECT family, key FROM star_family
-                   WHERE exists(map_values(star), a -> a >= :min_amount)) g
-          ON g.family = c.family AND g.key = c.key
-        WHERE size(c.chat) >= :min_viewers
-        GROUP BY c.family
+        SELECT family, coalesce(chat_rows, 0) AS chat_rows, coalesce(big_gift_rows, 0) AS big_gift_rows
+        FROM (SELECT family, count(*) AS chat_rows FROM chat_family
+              WHERE size(chat) >= :min_viewers GROUP BY family)
+        FULL JOIN (SELECT family, count(*) AS big_gift_rows FROM star_family
+                   WHERE exists(map_values(star), a -> a >= :min_amount) GROUP BY family)
+        USING (family)
     """
     return V.run_sql(spark, text, min_amount=100, min_viewers=1)
 
@@ -488,10 +518,11 @@ def chats_near_gifts(spark: SparkSession, base: str) -> DataFrame:
                               C.gift_cells(gifts(spark, base), with_bj_id=True), 20, 20)
 
 
-def chats_after_gift_unbounded(spark: SparkSession, base: str) -> DataFrame:
+def chats_after_gift_unbounded(spark: SparkSession, base: str, family: str | None = None,
+                               viewer: str | None = None) -> DataFrame:
     """For one viewer in one broadcast, chats at or after 20 s before each gift."""
     gcells = gift_cells(spark, base)
-    family, viewer = busiest_viewer(gcells)
+    family, viewer = chosen_viewer(gcells, family, viewer)
     return T.chats_after_gifts(V.viewer_cells(chat_cells(spark, base), family, viewer),
                                V.viewer_cells(gcells, family, viewer), 20)
 

@@ -580,6 +580,7 @@ ORACLES = {
     "film_title_token_search": FILM_TITLE_TOKEN_SEARCH_SQL,
     "film_title_exact_search": FILM_TITLE_EXACT_SEARCH_SQL,
     "messages_while_nick": MESSAGES_WHILE_NICK_SQL,
+    "stored_nick_lookup": MESSAGES_WHILE_NICK_SQL,
     "messages_while_nick_closed": MESSAGES_WHILE_NICK_CLOSED_SQL,
     "messages_by_nick": MESSAGES_BY_NICK_SQL,
     "nick_transcripts": NICK_TRANSCRIPTS_SQL,

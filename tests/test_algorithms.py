@@ -163,3 +163,16 @@ def test_components_of_a_long_chain(spark):
     df = spark.createDataFrame(edges, ["user_id", "user_nick"])
     comps = G.connected_components(df, "user_id", "user_nick", max_iterations=12).collect()
     assert {r.component for r in comps} == {"u00"} and {r.size for r in comps} == {41}
+
+
+def test_components_raise_when_a_limit_is_too_low(spark):
+    chain = spark.createDataFrame([(f"u{i:02d}", f"n{i + k:02d}") for i in range(41) for k in (0, 1)], "user_id string, user_nick string")
+    with pytest.raises(RuntimeError):
+        G.connected_components(chain, "user_id", "user_nick", max_iterations=2)
+    assert {r.component for r in G.connected_components(chain, "user_id", "user_nick").collect()} == {"u00"}
+
+
+def test_frequent_texts_and_copies_take_one_scan(spark, data_dir):
+    for query in [Q.frequent_chat_texts, Q.chat_line_dedup]:
+        plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("Scan parquet") == 1 and "Pandas" not in plan and "Join" not in plan

@@ -120,6 +120,24 @@ def test_alert_and_totals_streams(spark, tmp_path):
     assert (row.n_gifts, row.balloons, row.last_gift) == (4, 30012, 9)
 
 
+def test_totals_count_late_lines_and_replayed_batches(spark, tmp_path):
+    landing, root, day = str(tmp_path / "land"), str(tmp_path / "totals"), 86_400_000
+
+    def gift(start, amount):
+        # A made-up gift log line.
+        return "\t".join(["bj1", "n", "t", str(start), "1", "1", "0", "0", "1", "u1", "1", "A", str(amount), "7", "1", "0"])
+    waves = [[gift(20 * day, 1), gift(9 * 10**18, 2)], [gift(17 * day, 3)], [gift(20 * day, 4), gift(-5, 5)]]
+    for i, lines in enumerate(waves):
+        _write(f"{landing}/star/star_202603020{9 - i}.c000.log", lines)
+        S.gift_totals_stream(spark, landing, root, str(tmp_path / "ck")).awaitTermination()
+    want = {20 * day: (2, 5), 9 * 10**18: (1, 2), 17 * day: (1, 3), -5: (1, 5)}
+    totals = lambda: {r.b_start_time: (r.n_gifts, r.balloons) for r in spark.read.parquet(f"{root}/totals").collect()}
+    assert totals() == want
+    again = spark.createDataFrame([("bj1", 17 * day, 1, 3, 7)], "bj_id string, b_start_time long, n_gifts long, balloons long, last_gift long")
+    INC.add_partial_totals(spark, again, 1, root)
+    assert totals() == want
+
+
 def test_text_reader_keeps_odd_folder_and_file_names(spark, tmp_path):
     folder = str(tmp_path / "land ing")
     _write(f"{folder}/채팅/chat_2026030201 +%.log", [_chat_line(0)])

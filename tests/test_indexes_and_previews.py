@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from liveplex.operators import cells as C
+from liveplex.plans import jobs as J
 from liveplex.plans import queries as Q
 from liveplex.plans.reference_sql import NICK_INDEX, VALID_CHAT, VALID_GIFT, with_
 from tests.oracle import compare
@@ -49,6 +51,53 @@ def test_sql_over_views_binds_parameters(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     df = Q.sql_over_views(spark, base)
     assert df.columns == ["family", "chat_rows", "big_gift_rows"]
+    chat = Q.chat_cells(spark, base).groupBy("family").agg(F.count_distinct("key"))
+    gift = Q.gift_cells(spark, base).where("amount >= 100").groupBy("family").agg(F.count_distinct("key"))
+    got = df.collect()
+    assert {r.family: r.chat_rows for r in got if r.chat_rows} == dict(chat.collect())
+    assert {r.family: r.big_gift_rows for r in got if r.big_gift_rows} == dict(gift.collect()) != {}
     from liveplex.operators.views import run_sql
     odd = run_sql(spark, "SELECT count(*) AS n FROM chat_family WHERE key = :k", k="x' OR '1'='1")
     assert odd.first().n == 0
+
+
+def test_shared_nickname_is_spread_over_sorted_files(spark, tmp_path):
+    rows = [("star" if i % 10 else "other", f"u{i:05d}", i) for i in range(4000)]
+    J.write_index(spark.createDataFrame(rows, "userNick string, userId string, bStartTime long"), str(tmp_path / "i"), shards=4)
+    files = sorted((tmp_path / "i").glob("part-*.parquet"))
+    tables = [spark.read.parquet(str(f)).collect() for f in files]
+    assert len([t for t in tables if len(t) > 500]) == 4
+    assert [tuple(r) for t in tables for r in t] == sorted(rows)
+
+
+def test_stored_lookup_prunes_and_ignores_unknown_names(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    J.build_nick_store(spark, Q.chat_log(spark, base), str(tmp_path))
+    want = Q.messages_while_nick(spark, base)
+    nicks = [r.userNick for r in want.select("userNick").distinct().collect()]
+    found = J.lookup_nicks(spark, str(tmp_path), [*nicks, nicks[0], "nobody at all"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect())) != []
+    plan = found._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(userNick" in plan or "PushedFilters: [IsNotNull(userNick)" in plan or "In(userNick" in plan
+    assert "dynamicpruning" in plan
+    assert J.lookup_nicks(spark, str(tmp_path), []).count() == 0
+
+
+def test_bucket_files_are_sorted(spark, data_dir, tmp_path):
+    cells = Q.chat_cells(spark, f"{data_dir}/sf0.001", 5)
+    C.cluster_cells(cells, 5).write.parquet(str(tmp_path / "b"))
+    for file in (tmp_path / "b").glob("part-*.parquet"):
+        rows = [(r.key, r.qualifier, r.family) for r in spark.read.parquet(str(file)).collect()]
+        assert rows == sorted(rows) and len({r[0].split("^")[0] for r in rows}) <= 1
+
+
+def test_viewer_queries_take_names_and_survive_an_empty_log(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    row = Q.chat_cells(spark, base).orderBy("key", "qualifier").first()
+    found = Q.viewer_column_view(spark, base, row.family, row.qualifier).collect()
+    assert row.key in {r.key for r in found}
+    for name in ["chat_log", "gift_log"]:
+        spark.read.parquet(f"{base}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in [Q.viewer_column_view, Q.named_viewer_columns, Q.viewer_chats_between, Q.viewer_chats_at_second,
+                  Q.viewer_activity_types, Q.viewer_scan_head, Q.broadcaster_rank]:
+        assert query(spark, str(tmp_path)).count() == 0
