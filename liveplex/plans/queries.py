@@ -26,6 +26,7 @@ from liveplex.operators import search as S
 from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
 from liveplex.plans import jobs as J
+from liveplex.session import ensure_checkpoint_dir
 from liveplex.sources import logs as L
 
 
@@ -70,8 +71,6 @@ def _hits(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     once per lookup, so they are materialized once in the checkpoint folder
     instead of being recomputed (and the scan repeated) for each use.
     """
-    from liveplex.session import ensure_checkpoint_dir
-
     events = chats(spark, base)
     nicks = N.asked_nicknames(nick_queries(spark, base))
     asked_lines = events.join(nicks.withColumnRenamed("userNick", "user_nick"),
@@ -590,8 +589,13 @@ def gift_sender_lookup(spark: SparkSession, base: str) -> DataFrame:
 def gift_senders_by_nick(spark: SparkSession, base: str) -> DataFrame:
     """For each asked nickname, every gift cell of the viewers who gifted under it there."""
     nicks = N.asked_nicknames(nick_queries(spark, base)).withColumnRenamed("userNick", "user_nick")
-    senders = N.gift_sender_index(gifts(spark, base).join(nicks, "user_nick", "left_semi"))
-    return N.gift_cells_of_senders(gift_cells(spark, base), senders)
+    events = gifts(spark, base)
+    ensure_checkpoint_dir(spark)
+    senders = N.gift_sender_index(events.join(nicks, "user_nick", "left_semi")).checkpoint(eager=True)
+    # Only the senders' lines are grouped into cells.
+    asked = senders.select(F.col("userId").alias("user_id"), F.col("bStartTime").alias("b_start_time"))
+    cells = C.gift_cells(events.join(asked, ["user_id", "b_start_time"], "left_semi"))
+    return N.gift_cells_of_senders(cells, senders)
 
 
 def viewer_first_gift_delay(spark: SparkSession, base: str) -> DataFrame:

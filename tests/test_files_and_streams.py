@@ -1,6 +1,7 @@
 """Raw text files, incremental batches and streams (files written by the tests)."""
 
 import os
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,6 +71,27 @@ def test_incremental_batches_equal_full_load(spark, data_dir, tmp_path):
     assert quarantined.count() == L.chat_rejects(raw).count()
 
 
+def test_a_batch_reads_back_only_the_days_it_touches(spark, tmp_path):
+    day = 86_400_000
+    root = str(tmp_path / "cells")
+
+    def batch(name, *starts):
+        # Made-up chat lines, one per broadcast start.
+        rows = [{**dict.fromkeys(L.CHAT_FIELDS, "1"), "b_start_time": str(s), "chat_now": str(s + 1),
+                 "file_name": name, "line_no": i} for i, s in enumerate(starts, 1)]
+        return spark.createDataFrame(rows, L.CHAT_LOG_SCHEMA)
+    INC.append_chat_batch(spark, batch("a", 1 * day, 2 * day), root)
+    INC.append_chat_batch(spark, batch("b", 3 * day), root)
+    _, batch_id = INC.stage_chat_batch(spark, batch("c", 2 * day), root)
+    schema = spark.read.parquet(f"{root}/ingest").schema
+    plan = INC.committed_events(spark, root, batch_id, schema)._jdf.queryExecution().executedPlan().toString()
+    filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    history = [f for f in filters if batch_id[:9] not in f and "start_day" in f]
+    assert len(history) == 1 and re.search(r"start_day#\d+L? = 2\b", history[0]), filters
+    assert {r.family: r.n_messages for r in INC.read_cells(spark, root).collect()} == {
+        str(day): 1, str(2 * day): 2, str(3 * day): 1}
+
+
 def test_index_upsert_keeps_ids_and_equals_full_build(spark, data_dir, tmp_path):
     raw = Q.chat_log(spark, f"{data_dir}/sf0.001")
     root = str(tmp_path / "index")
