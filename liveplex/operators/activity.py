@@ -95,7 +95,7 @@ def gift_reply_delay(chats: DataFrame, gifts: DataFrame, chunk_ms: int = 3_600_0
     c = chats.select(*who, F.col("chat_now").alias("t"), F.lit(1).alias("kind"),
                      "file_name", "line_no", F.col("chat_text").alias("text"))
     timeline = next_candidate(g.unionByName(c), who, order=["t", "kind", "file_name", "line_no"],
-                              payload=["text"], chunk=hour_chunk("t", chunk_ms),
+                              chunk=hour_chunk("t", chunk_ms),
                               candidate=F.col("kind") == 1, out="reply")
     return (timeline
             .where(F.col("kind") == 0)
@@ -124,7 +124,7 @@ def viewer_chat_sessions(chats: DataFrame, gap_ms: int = 600_000,
     who = BROADCAST + ["user_id"]
     numbered = number_runs(
         chats.select(*who, "chat_now", "file_name", "line_no"), who,
-        order=["chat_now", "file_name", "line_no"], fields=[],
+        order=["chat_now", "file_name", "line_no"],
         chunk=hour_chunk("chat_now", chunk_ms),
         starts_run=lambda prev, cur: (cur["chat_now"] - prev["chat_now"]) > gap_ms,
         out="session_no")
@@ -141,7 +141,7 @@ def nick_spans(chats: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     """
     numbered = number_runs(
         chats.select("user_id", "user_nick", "chat_now", "file_name", "line_no"), ["user_id"],
-        order=["chat_now", "file_name", "line_no"], fields=["user_nick"],
+        order=["chat_now", "file_name", "line_no"],
         chunk=hour_chunk("chat_now", chunk_ms),
         starts_run=lambda prev, cur: prev["user_nick"] != cur["user_nick"],
         out="span_no")
@@ -213,7 +213,7 @@ def nick_changes_per_broadcast(chats: DataFrame, chunk_ms: int = 3_600_000) -> D
     who = BROADCAST + ["user_id"]
     runs = number_runs(
         chats.select(*who, "user_nick", "chat_now", "file_name", "line_no"), who,
-        order=["chat_now", "file_name", "line_no"], fields=["user_nick"],
+        order=["chat_now", "file_name", "line_no"],
         chunk=hour_chunk("chat_now", chunk_ms),
         starts_run=lambda prev, cur: prev["user_nick"] != cur["user_nick"], out="run_no")
     per_viewer = runs.groupBy(*who).agg((F.max("run_no") - 1).alias("changes"))

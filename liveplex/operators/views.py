@@ -132,7 +132,7 @@ def next_message(chat_cells: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     from liveplex.operators.runs import hour_chunk, next_candidate
 
     cells = chat_cells.select("family", "qualifier", "key", "ts", _first().alias("chat"))
-    nxt = next_candidate(cells, ["family", "qualifier"], order=["ts", "key"], payload=["chat"],
+    nxt = next_candidate(cells, ["family", "qualifier"], order=["ts", "key"],
                          chunk=hour_chunk("ts", chunk_ms), out="n")
     return nxt.select("family", "qualifier", "key", "ts", "chat",
                       F.col("n.chat").alias("next_chat"), F.col("n.ts").alias("next_ts"))

@@ -1,5 +1,7 @@
 """Plan shape: pruning and pushdown reach the scan, no Python rows, no pair explosions."""
 
+import pytest
+
 from liveplex.operators import views as V
 from liveplex.plans import jobs as J
 from liveplex.plans import queries as Q
@@ -54,3 +56,13 @@ def test_lookup_narrows_lines_before_grouping(spark, data_dir):
     plan = _plan(Q.messages_while_nick(spark, f"{data_dir}/sf0.001"))
     aggregate_input = plan.split("HashAggregate")[-1]
     assert "Join" in aggregate_input
+
+
+@pytest.mark.parametrize("name, logs", [
+    ("nick_spans", 1), ("viewer_chat_sessions", 1), ("nick_changes_per_broadcast", 1),
+    ("next_message", 1), ("gift_reply_delay", 2)])
+def test_runs_and_next_rows_read_each_log_once(spark, data_dir, name, logs):
+    df = getattr(Q, name)(spark, f"{data_dir}/sf0.001")
+    assert df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == logs and "ReusedExchange" in final
