@@ -10,8 +10,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -45,7 +45,7 @@ class Encoder:
                 self.known.clear()
             new = [w for w in set(words) if w not in self.known]
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known[word] = pack(f"<{len(found)}I", *found.ids)
             return b"".join(map(self.known.__getitem__, words))
 
 
