@@ -23,9 +23,12 @@ MIN_ASSIGNED = 6
 # Tokens to slide over. A letter-only token is a word and not a candidate.
 WINDOW = 20
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-# Character classes with the bits a character that a random window exceeds.
-CLASSES = [("^[0-9A-Fa-f]+$", "0123456789abcdef", 3.0),
-           ("", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 3.9)]
+HEXADECIMAL, HEX_BITS = "^[0-9A-Fa-f]+$", 3.0
+# Other character classes, the first that fits counts, with the bits a character that 99 of 100
+# random windows exceed: digits with letters of one case (capitals as in base32), both cases.
+# Words of one case that are joined by signs vary as much as random letters, so they need more.
+CLASSES = [("[0-9A-Z]{20}", 3.3), ("[0-9a-z]{20}", 3.4), ("[a-z].*[A-Z]|[A-Z].*[a-z]", 3.6), ("", 3.9)]
+ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # Harmless: no digit or no letter, UUIDs, path- or slug-like words, example keys.
 ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
            r"|^/?([A-Za-z]+|[0-9]+)([-/_=]([A-Za-z]+|[0-9]+))+/?$|(?i:example|sample|placeholder)")
@@ -91,10 +94,10 @@ def _peak_entropy(token: Column, alphabet: str) -> Column:
 
 
 def _random(token: Column) -> Column:
-    (hexadecimal, digits, hex_bits), (_, every, bits) = CLASSES
+    bits = F.coalesce(*(F.when(token.rlike(kind), F.lit(least)) for kind, least in CLASSES))
     return ~token.rlike(ALLOWED) & F.when(
-        token.rlike(hexadecimal), _peak_entropy(F.lower(token), digits) > hex_bits
-    ).otherwise(_peak_entropy(token, every) > bits)
+        token.rlike(HEXADECIMAL), _peak_entropy(F.lower(token), ALPHABET[:16]) > HEX_BITS
+    ).otherwise(_peak_entropy(token, ALPHABET) > bits)
 
 
 def secret_spans(text: Column) -> Column:
