@@ -104,7 +104,7 @@ def secret_spans(text: Column) -> Column:
     """All secrets of a text as structs of start, rank of the kind and end.
 
     Positions count code points, ends are exclusive. Spans are sorted by start,
-    then kind. A random token that overlaps a span of a fixed form isn't
+    then kind. A random token that spans of a fixed form cover fully isn't
     reported again. A null text has no secrets.
     """
     every = lambda i, m: F.lit(True)
@@ -115,11 +115,11 @@ def secret_spans(text: Column) -> Column:
 
     def both(t: Column, base: Column) -> Column:
         tokens = _matches(t, TOKEN, 3, lambda i, m: _random(m))
-        new = F.filter(tokens, lambda x: ~F.exists(
-            base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-        return F.array_sort(F.concat(base, new))
+        reached = lambda x: F.aggregate(base, x["start"], lambda at, b: F.when(
+            b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+        return F.array_sort(F.concat(base, F.filter(tokens, lambda x: reached(x) < x["end"])))
 
-    return let(F.coalesce(text, F.lit("")), lambda t: let(fixed(t), lambda base: both(t, base)))
+    return let(F.coalesce(text, F.lit("")), lambda t: let(F.array_sort(fixed(t)), lambda base: both(t, base)))
 
 
 def spans_text(spans: Column) -> Column:
