@@ -147,7 +147,8 @@ def read_package(path: str) -> Iterator[tuple]:
         stored = members(file)
         at, size = stored[INDEX]
         source = Ahead(file)
-        for line in file.read_at(size, at).decode().splitlines():
+        # Only "\n" ends a line: URLs may hold other characters that splitlines() splits at.
+        for line in filter(None, file.read_at(size, at).decode().split("\n")):
             place = json.loads(line.split(" ", 2)[2])
             start = stored[place["filename"]][0] + place["offset"]
             fields, payload = parse_record(gzip.decompress(source.read(start, place["length"])))

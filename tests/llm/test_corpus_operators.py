@@ -173,7 +173,9 @@ def test_token_files_round_trip(spark, tmp_path):
 
 
 PAGES = [(1, "http://a.example/\r\n x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "v", "<p>é</p>"),
-         (6, "w", "x" * 100000), (7, "w", "\r\n\r\nbody\r\n\r\n"), (8, "w", "short"), (9, "w", "short")]
+         (6, "w", "x" * 100000), (7, "w", "\r\n\r\nbody\r\n\r\n"), (8, "w", "short"), (9, "w", "short"),
+         # A made-up URL with all characters that Python, but no index, ends a line at.
+         (10, "http://b.example/\v\f\x1c\x1d\x1e\x85\u2028\u2029x", "<p>ends</p>")]
 
 
 @pytest.mark.parametrize("smallest,package", [(0, 1 << 20), (6, 1)])
@@ -182,6 +184,7 @@ def test_archived_pages_round_trip(spark, tmp_path, smallest, package):
     written = archives.write_packages(df, str(tmp_path), smallest, package=package)
     found = {r["page_id"]: r for r in archives.read_packages(written).collect()}
     sizes = {r["page_id"]: r["payload_bytes"] for r in archives.payload_sizes(archives.read_packages(written)).collect()}
+    assert found[10]["url"] == PAGES[-1][1]
     for page, _, html in PAGES:
         data = (html or "").encode()
         owner = max(p for p, _, h in PAGES if (h or "").encode() == data and p)
