@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liveplex.llm import archives, licenses, mixing, packing, passages, quality, records, secrets, simhash, topk
+from liveplex.llm import (
+    archives, counts, infill, licenses, mixing, packing, passages, quality, records, secrets, simhash, topk,
+)
 from liveplex.session import work_dir
 
 
@@ -84,3 +86,17 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = records.write_records(_documents(spark, folder), work_dir(spark, "tokens"),
                                   _tokenizer("byte_bpe_50k.json"), end_id=2)
     return records.read_records(files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the result and of the way back."""
+    found = infill.fill_in_middle(_documents(spark, folder), seed=7, percent=100, spm_percent=50)
+    return found.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    found = counts.count_tokens(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
