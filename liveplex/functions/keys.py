@@ -91,8 +91,11 @@ def key_parts(key: Column | str) -> tuple[Column, Column, Column]:
     return bucket, bj_id, time_text
 
 
+def key_text_ms(time_text: Column | str) -> Column:
+    """Epoch ms of a UTC key time such as ``20260302-101500.250``; NULL for years beyond 9999."""
+    return F.unix_millis(F.try_to_timestamp(F.concat(_col(time_text), F.lit(" UTC")), F.lit(KEY_TIME_FORMAT + " z")))
+
+
 def key_epoch_ms(key: Column | str) -> Column:
     """Epoch ms recovered from the UTC key time of a row key."""
-    _, _, time_text = key_parts(key)
-    return F.unix_millis(F.to_timestamp(F.concat(time_text, F.lit(" UTC")),
-                                        KEY_TIME_FORMAT + " z"))
+    return key_text_ms(key_parts(key)[2])

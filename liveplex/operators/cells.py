@@ -37,7 +37,8 @@ def _keyed(df: DataFrame, time_col: str, buckets: int, tz: str) -> DataFrame:
 
 
 def chat_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
-               with_bj_id: bool = False, family: str | None = None) -> DataFrame:
+               with_bj_id: bool = False, family: str | None = None,
+               with_places: bool = False) -> DataFrame:
     """Group chat events into cells: one per (broadcast, viewer, millisecond).
 
     ``messages`` holds the chat texts in input order (``file_name``,
@@ -45,7 +46,8 @@ def chat_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
     replaces the per-broadcast family with one constant name (the salt still
     comes from the broadcast start); cells are then grouped without the
     broadcast, so one viewer's lines in one millisecond of a broadcaster share
-    a cell across overlapping broadcasts.
+    a cell across overlapping broadcasts. ``with_places`` adds each message's
+    file and line, so that :func:`merge_chat_cells` can put later ones in order.
     """
     by = ["bj_id", "b_start_time", "user_id", "chat_now"]
     if family is not None:
@@ -58,17 +60,29 @@ def chat_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
         "messages", F.transform("lines", lambda x: x["chat_text"]))
     if family is not None:
         cells = cells.withColumn("family", F.lit(family))
-    cols = CHAT_CELL_COLUMNS + (["bj_id"] if with_bj_id else [])
+    if with_places:
+        cells = cells.withColumn("places", F.transform("lines", lambda x: F.struct(x["file_name"], x["line_no"])))
+    cols = CHAT_CELL_COLUMNS + (["bj_id"] if with_bj_id else []) + (["places"] if with_places else [])
     return cells.withColumn("n_messages", F.size("messages")).select(*cols)
 
 
+def merge_chat_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell from several parts of it, with all messages in input order."""
+    lines = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("places", "messages"))))
+    return (cells.groupBy(*CELL_ID).agg(F.first("ts").alias("ts"), lines.alias("lines"))
+            .select(*CELL_ID, "ts", F.size("lines").alias("n_messages"),
+                    F.col("lines.messages").alias("messages"), F.col("lines.places").alias("places")))
+
+
 def gift_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
-               on_conflict: str = "last", with_bj_id: bool = False) -> DataFrame:
+               on_conflict: str = "last", with_bj_id: bool = False,
+               with_place: bool = False) -> DataFrame:
     """Group gift events into cells: one per (broadcast, viewer, millisecond).
 
     ``on_conflict="last"`` keeps the amount of the last line in input order,
     as a wide-column store does when a later put overwrites a cell;
-    ``"sum"`` keeps the total of all gifts in the cell.
+    ``"sum"`` keeps the total of all gifts in the cell. ``with_place`` adds the
+    file and line of the last gift, which :func:`merge_gift_cells` goes by.
     """
     order = F.struct("file_name", "line_no")
     if on_conflict == "last":
@@ -78,11 +92,17 @@ def gift_cells(events: DataFrame, buckets: int = 1, tz: str = "UTC",
     else:
         raise ValueError("on_conflict must be 'last' or 'sum'")
     grouped = (events.groupBy("bj_id", "b_start_time", "user_id", "now_time")
-               .agg(amount.alias("amount")))
-    cols = GIFT_CELL_COLUMNS + (["bj_id"] if with_bj_id else [])
+               .agg(amount.alias("amount"), *([F.max(order).alias("place")] if with_place else [])))
+    cols = GIFT_CELL_COLUMNS + (["bj_id"] if with_bj_id else []) + (["place"] if with_place else [])
     return _keyed(grouped, "now_time", buckets, tz).select(*cols)
 
 
+def merge_gift_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell from several parts of it: the last gift in input order stays."""
+    return (cells.groupBy(*CELL_ID)
+            .agg(F.first("ts").alias("ts"), F.max_by("amount", "place").alias("amount"), F.max("place").alias("place")))
+
+
 def gift_cell_totals(events: DataFrame, buckets: int = 1, tz: str = "UTC") -> DataFrame:
     """Gift cells keeping the total and count of all gifts in each cell."""
     grouped = (events.groupBy("bj_id", "b_start_time", "user_id", "now_time")

@@ -10,8 +10,12 @@ nicknames is answered in one distributed plan.
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from liveplex.operators.cells import chat_cells
 
@@ -54,6 +58,14 @@ def gift_sender_index(gift_events: DataFrame) -> DataFrame:
             .select("id", *INDEX_KEY))
 
 
+def merge_nick_index(rows: DataFrame) -> DataFrame:
+    """One row per viewer, nickname and broadcast from several spans; ids depend on these alone."""
+    return (rows.groupBy("id", *INDEX_KEY)
+            .agg(F.min("nickChangeStartTime").alias("nickChangeStartTime"),
+                 F.max("nickChangeEndTime").alias("nickChangeEndTime"))
+            .select(*NICK_INDEX_COLUMNS))
+
+
 def nick_last_seen(events: DataFrame) -> DataFrame:
     """Last time each (viewer, nickname, broadcast) was seen in chat."""
     return (events.groupBy(F.col("user_id").alias("userId"),
@@ -204,6 +216,31 @@ def shared_nicknames(events: DataFrame) -> DataFrame:
             .where(F.col("n_users") >= 2))
 
 
+@F.pandas_udf(StringType())
+def nick_look(nicks: pd.Series) -> pd.Series:
+    """How nicknames look: composed (NFC), in lower case, without outer white space."""
+    return nicks.map(lambda nick: normalize("NFC", nick).lower().strip())
+
+
+def lookalike_nicknames(events: DataFrame) -> DataFrame:
+    """Viewers under nicknames that look the same but are written in several ways.
+
+    One row per nickname and viewer of a look that has at least two spellings and
+    two viewers, with first and last use. Looks are computed once per distinct
+    nickname. Two different values exist where the smallest isn't the largest, so
+    no set of viewers is ever gathered.
+    """
+    used = (events.groupBy("user_nick", "user_id")
+            .agg(F.min("chat_now").alias("first_ms"), F.max("chat_now").alias("last_ms")))
+    looks = events.select("user_nick").distinct().withColumn("look", nick_look("user_nick"))
+    used = used.join(looks, "user_nick")
+    several = used.groupBy("look").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("user_nick", "user_id")
+                                         for f in (F.min, F.max)))
+    several = several.where("min_user_nick < max_user_nick AND min_user_id < max_user_id")
+    return (used.join(several.select("look"), "look", "left_semi")
+            .select("look", "user_nick", "user_id", "first_ms", "last_ms"))
+
+
 # ---------------------------------------------------------------------------
 # Lookups straight from chat lines
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from liveplex.functions.keys import local_wall_time
 from liveplex.operators import activity as A
+from liveplex.operators import audience as AU
 from liveplex.operators import cells as C
 from liveplex.operators import graph as G
 from liveplex.operators import learning as ML
@@ -25,7 +26,9 @@ from liveplex.operators import payload_tables as P
 from liveplex.operators import search as S
 from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
+from liveplex.operators import words as W
 from liveplex.plans import jobs as J
+from liveplex.plans import store as ST
 from liveplex.session import ensure_checkpoint_dir
 from liveplex.sources import logs as L
 
@@ -334,6 +337,36 @@ def nick_index_purge(spark: SparkSession, base: str, cutoff_ms: int = PURGE_CUTO
     return spark.read.parquet(f"{out}/v2")
 
 
+# ---------------------------------------------------------------------------
+# The store of all cells and indexes
+# ---------------------------------------------------------------------------
+
+def _new_store(spark: SparkSession, base: str) -> str:
+    store = _scratch(spark, "log-store")
+    ST.rebuild(spark, store, chat_log(spark, base), gift_log(spark, base))
+    return store
+
+
+def log_store_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Load both logs into a store and list its tables with their rows."""
+    return ST.contents(spark, _new_store(spark, base))
+
+
+SHARED_NICK = "별빛수호자"
+
+
+def viewer_data_erasure(spark: SparkSession, base: str, nick: str = SHARED_NICK) -> DataFrame:
+    """Erase every viewer who ever used ``nick`` from a store; rows before, erased and after per table."""
+    store = _new_store(spark, base)
+    users = ST.read_table(spark, store, "nick_index").where(F.col("userNick") == nick)
+    return ST.erase_viewers(spark, store, users.select(F.col("userId").alias("user_id")))
+
+
+def chat_quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Repair the store's quarantined chat lines and load them; returns the repaired lines."""
+    return ST.replay_quarantine(spark, _new_store(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # Views
 # ---------------------------------------------------------------------------
@@ -616,3 +649,18 @@ def gift_bursts(spark: SparkSession, base: str) -> DataFrame:
 def viewer_return_rate(spark: SparkSession, base: str) -> DataFrame:
     """Per broadcast, the share of its chatters who chat in the broadcaster's next broadcast."""
     return A.viewer_return_rate(chats(spark, base))
+
+
+def broadcast_watch_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast, peak and average viewers and hours watched, from the counts in both logs."""
+    return AU.watch_time(AU.viewer_readings(chat_log(spark, base), gift_log(spark, base)))
+
+
+def broadcast_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Per broadcast, the ten words that set its chat apart, for tagging and finding recordings."""
+    return W.broadcast_keywords(chats(spark, base), 10)
+
+
+def lookalike_nicknames(spark: SparkSession, base: str) -> DataFrame:
+    """Nicknames of different viewers that look the same but are written differently."""
+    return N.lookalike_nicknames(chats(spark, base))

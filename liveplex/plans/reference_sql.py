@@ -341,7 +341,7 @@ FROM gift_cells
 """
 
 
-def _java_bucket(text: str, buckets: int) -> str:
+def java_bucket(text: str, buckets: int) -> str:
     """DuckDB expression: masked JDK string hash of ``text`` modulo ``buckets``."""
     units = ("flatten(list_transform(string_split(" + text + ", ''), lambda ch: "
              "CASE WHEN unicode(ch) > 65535 THEN [55296 + ((unicode(ch) - 65536) >> 10), "
@@ -355,7 +355,7 @@ SELECT bucket, count(*) AS n_cells, min(key) AS first_key, max(key) AS last_key
   SELECT bucket, CAST(bucket AS VARCHAR) || '^' || bj_id || '^'
                  || strftime(epoch_ms(chat_now), '%Y%m%d-%H%M%S.%g') AS key
   FROM (SELECT DISTINCT bj_id, b_start_time, user_id, chat_now,
-               """ + _java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 12) + """ AS bucket
+               """ + java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 12) + """ AS bucket
         FROM valid_chat)
 ) GROUP BY bucket
 """
@@ -365,7 +365,7 @@ SELECT bj_id, family, ts, bucket,
        CAST(bucket AS VARCHAR) || '^' || bj_id || '^'
        || strftime(timezone('Asia/Seoul', epoch_ms(ts)::TIMESTAMPTZ), '%Y%m%d-%H%M%S.%g') AS key
 FROM (SELECT DISTINCT bj_id, CAST(b_start_time AS VARCHAR) AS family, chat_now AS ts,
-             """ + _java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 5) + """ AS bucket
+             """ + java_bucket("bj_id || '^' || CAST(b_start_time AS VARCHAR)", 5) + """ AS bucket
       FROM valid_chat)
 """
 
@@ -568,7 +568,93 @@ LEFT JOIN c n ON n.bj_id = c.bj_id AND n.b_start_time = s.next_start AND n.user_
 GROUP BY c.bj_id, c.b_start_time, s.next_start
 """
 
+# Rows of the four stored tables, with the viewer each is about.
+STORE_ROWS = """
+store_rows AS (
+  SELECT 'chat_cells' AS table_name, qualifier AS viewer FROM chat_cells
+  UNION ALL SELECT 'gift_cells', qualifier FROM gift_cells
+  UNION ALL SELECT 'nick_index', userId FROM nick_index
+  UNION ALL SELECT 'gift_sender_index', user_id FROM (SELECT DISTINCT user_id, user_nick, b_start_time FROM valid_gift)
+)"""
+
+_STORE = with_(VALID_CHAT, CHAT_CELLS, VALID_GIFT, GIFT_CELLS, NICK_INDEX, STORE_ROWS) + """
+, names AS (SELECT unnest(['chat_cells', 'gift_cells', 'nick_index', 'gift_sender_index']) AS table_name)
+"""
+
+LOG_STORE_REBUILD_SQL = _STORE + """
+SELECT table_name, count(viewer) AS n_rows FROM names LEFT JOIN store_rows USING (table_name) GROUP BY table_name
+"""
+
+VIEWER_DATA_ERASURE_SQL = _STORE + """
+, gone AS (SELECT DISTINCT userId FROM nick_index WHERE userNick = '별빛수호자')
+SELECT table_name, count(viewer) AS n_before, count(userId) AS n_erased, count(viewer) - count(userId) AS n_after
+FROM names LEFT JOIN store_rows USING (table_name) LEFT JOIN gone ON viewer = userId GROUP BY table_name
+"""
+
+CHAT_QUARANTINE_REPLAY_SQL = """
+WITH repaired AS (
+  SELECT *, regexp_replace(trim(b_start_time, ' '), '\\.0+$', '') AS s, regexp_replace(trim(chat_now, ' '), '\\.0+$', '') AS t
+  FROM chat_log
+)
+SELECT bj_id, try_cast(s AS BIGINT) AS b_start_time, b_title, user_id, user_nick, chat_text,
+       try_cast(t AS BIGINT) AS chat_now, file_name, line_no
+FROM repaired
+WHERE bj_id IS NOT NULL AND b_title IS NOT NULL AND user_id IS NOT NULL AND user_nick IS NOT NULL AND chat_text IS NOT NULL
+  AND regexp_full_match(s, '[+-]?[0-9]+') AND try_cast(s AS BIGINT) IS NOT NULL
+  AND regexp_full_match(t, '[+-]?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL
+  AND NOT (regexp_full_match(b_start_time, '[+-]?[0-9]+') AND regexp_full_match(chat_now, '[+-]?[0-9]+'))
+"""
+
+BROADCAST_WATCH_TIME_SQL = """
+WITH lines AS (
+  SELECT bj_id, b_start_time AS s, chat_now AS t, total_viewer AS v FROM chat_log
+  UNION ALL SELECT bj_id, b_start_time, now_time, total_viewer FROM gift_log
+), readings AS (
+  SELECT bj_id, try_cast(s AS BIGINT) AS b_start_time, try_cast(t AS BIGINT) AS t, max(try_cast(v AS BIGINT)) AS v
+  FROM lines
+  WHERE regexp_full_match(s, '[+-]?[0-9]+') AND try_cast(s AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t, '[+-]?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL
+    AND regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+), steps AS (
+  SELECT *, coalesce(lead(t) OVER (PARTITION BY bj_id, b_start_time ORDER BY t) - t, 0) AS held FROM readings
+)
+SELECT bj_id, b_start_time, max(v) AS peak_viewers, arg_max(t, (v, -t)) AS peak_at,
+       sum(v::DOUBLE * held) / 3600000 AS viewer_hours,
+       CASE WHEN sum(held) > 0 THEN sum(v::DOUBLE * held) / sum(held) END AS mean_viewers
+FROM steps GROUP BY bj_id, b_start_time
+"""
+
+BROADCAST_KEYWORDS_SQL = with_(VALID_CHAT) + """
+, words AS (
+  SELECT bj_id, b_start_time, unnest(regexp_extract_all(lower(chat_text), '[\\p{L}\\p{N}]+')) AS word FROM valid_chat
+), uses AS (SELECT bj_id, b_start_time, word, count(*) AS n_uses FROM words GROUP BY ALL),
+  total AS (SELECT count(*) AS n FROM (SELECT DISTINCT bj_id, b_start_time FROM valid_chat)),
+  scored AS (
+  SELECT uses.*, round(n_uses * ln(n / count(*) OVER (PARTITION BY word)), 6) AS score FROM uses, total
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bj_id, b_start_time ORDER BY score DESC, encode(word)) AS word_rank FROM scored
+)
+SELECT bj_id, b_start_time, word_rank::INTEGER AS word_rank, word, n_uses, score FROM ranked WHERE word_rank <= 10
+"""
+
+LOOKALIKE_NICKNAMES_SQL = with_(VALID_CHAT) + """
+, looks AS (
+  SELECT *, regexp_replace(lower(nfc_normalize(user_nick)), '^\\s+|\\s+$', '', 'g') AS look FROM valid_chat
+)
+SELECT look, user_nick, user_id, min(chat_now) AS first_ms, max(chat_now) AS last_ms FROM looks
+WHERE look IN (SELECT look FROM looks GROUP BY look
+               HAVING count(DISTINCT user_nick) > 1 AND count(DISTINCT user_id) > 1)
+GROUP BY look, user_nick, user_id
+"""
+
 ORACLES = {
+    "log_store_rebuild": LOG_STORE_REBUILD_SQL,
+    "viewer_data_erasure": VIEWER_DATA_ERASURE_SQL,
+    "chat_quarantine_replay": CHAT_QUARANTINE_REPLAY_SQL,
+    "broadcast_watch_time": BROADCAST_WATCH_TIME_SQL,
+    "broadcast_keywords": BROADCAST_KEYWORDS_SQL,
+    "lookalike_nicknames": LOOKALIKE_NICKNAMES_SQL,
     "viewer_return_rate": VIEWER_RETURN_RATE_SQL,
     "gift_bursts": GIFT_BURSTS_SQL,
     "nick_changes_per_broadcast": NICK_CHANGES_PER_BROADCAST_SQL,

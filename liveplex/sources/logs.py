@@ -146,14 +146,21 @@ def write_ingested(classified: DataFrame, event_columns: list[str], out: str) ->
      .partitionBy("status").parquet(out))
 
 
+def _read_ingested(spark: SparkSession, out: str, event_columns: list[str]) -> DataFrame:
+    """What :func:`write_ingested` wrote. The schema is declared, as an empty log leaves no file to infer it from."""
+    kinds = {"b_start_time": "bigint", "chat_now": "bigint", "now_time": "bigint", "balloon_num": "int", "line_no": "bigint"}
+    fields = [f"{name} {kinds.get(name, 'string')}" for name in [*event_columns, "reason", "status"]]
+    return spark.read.schema(", ".join(fields)).parquet(out)
+
+
 def read_ingested_events(spark: SparkSession, out: str, event_columns: list[str]) -> DataFrame:
     """Typed events written by :func:`write_ingested`."""
-    return spark.read.parquet(out).where(F.col("status") == "valid").select(*event_columns)
+    return _read_ingested(spark, out, event_columns).where(F.col("status") == "valid").select(*event_columns)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined lines written by :func:`write_ingested`."""
-    return (spark.read.parquet(out).where(F.col("status") != "valid")
+    return (_read_ingested(spark, out, ["file_name", "line_no"]).where(F.col("status") != "valid")
             .select("file_name", "line_no", "reason"))
 
 
