@@ -27,7 +27,7 @@ from liveplex.llm.common import let
 SHINGLE = 5
 CONTAINED = 0.8
 BANDS = 16
-WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
+WORD = r"[a-z0-9]+(?:\.[0-9]+)*+"
 KIND = "array<struct<license:string,shingle:int,contained:double>>"
 
 # Passages that stand in a licence's text or in the notice that it asks for.

@@ -27,11 +27,12 @@ HEXADECIMAL, HEX_BITS = "^[0-9A-Fa-f]+$", 3.0
 # Other character classes, the first that fits counts, with the bits a character that 99 of 100
 # random windows exceed: digits with letters of one case (capitals as in base32), both cases.
 # Words of one case that are joined by signs vary as much as random letters, so they need more.
-CLASSES = [("[0-9A-Z]{20}", 3.3), ("[0-9a-z]{20}", 3.4), ("[a-z].*[A-Z]|[A-Z].*[a-z]", 3.6), ("", 3.9)]
+CLASSES = [("[0-9A-Z]{20}", 3.3), ("[0-9a-z]{20}", 3.4), ("^(?=[^a-z]*[a-z])[^A-Z]*[A-Z]", 3.6), ("", 3.9)]
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
-# Harmless: no digit or no letter, UUIDs, path- or slug-like words, example keys.
+# Harmless: no digit or no letter, UUIDs, path- or slug-like words, example keys. The repeated group
+# never gives back what it took, so a very long path needs no deep stack.
 ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-           r"|^/?([A-Za-z]+|[0-9]+)([-/_=]([A-Za-z]+|[0-9]+))+/?$|(?i:example|sample|placeholder)")
+           r"|^/?(?:[A-Za-z]+|[0-9]+)(?:[-/_=](?:[A-Za-z]+|[0-9]+))++/?$|(?i:example|sample|placeholder)")
 
 KINDS = ["assign", "access", "hex", "entropy"]
 SPAN = "array<struct<start:int,rank:int,end:int>>"
