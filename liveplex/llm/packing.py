@@ -88,8 +88,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH, ope
         def closed() -> Iterator[list[tuple]]:
             for batch in source:
                 types[:] = [batch.schema.types[0]]
-                for name, content in zip(batch.column(0), batch.column(1)):
-                    ids, name = encode(content.as_py()) + end, name.as_py()
+                for name, ids in zip(batch.column(0), encode(content.as_py() for content in batch.column(1))):
+                    ids, name = ids + end, name.as_py()
                     for piece, at in enumerate(range(0, len(ids), length * WIDTH)):
                         part = ids[at:at + length * WIDTH]
                         yield from bins.add((len(part) // WIDTH, name, piece, at // WIDTH, part))

@@ -78,9 +78,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         def encoded() -> Iterator[tuple]:
             for batch in source:
-                for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                texts = (content.as_py() for content in batch.column(1))
+                for name, ids in zip(batch.column(0).to_pylist(), own.encode(texts)):
                     shard = len(bounds) if name is None else int(np.searchsorted(bounds, name))
-                    ids = np.frombuffer(own.encode(content.as_py()), "<u4").astype(dtype).tobytes() + end
+                    ids = np.frombuffer(ids, "<u4").astype(dtype).tobytes() + end
                     yield min(shard, shards - 1), name, ids, int(dtype[-1])
 
         yield from batches(encoded(), pa.schema(

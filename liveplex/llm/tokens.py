@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from struct import pack
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' patterns define it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
-# A word with one blank before it, or white space up to that blank.
-_WORD = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+# Units that no token reaches across: letters with one blank before them, up to white space, ASCII
+# signs or digits; else anything up to white space; white space itself, without a last blank before a word.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_UNIT = re.compile(rf" ?[{_LETTERS}]++(?=[{_SPACE}!-@\[-`{{-~]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 MEMORY = 1_000_000
+# So many characters are looked up together.
+TOGETHER = 1 << 21
 
 
 class Encoder:
@@ -35,18 +39,28 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; null counts as empty."""
-        words = _WORD.findall(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > MEMORY:
-                self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = pack(f"<{len(found)}I", *found.ids)
-            return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit integers in native order; null counts as empty.
+
+        Units that are new in about ``TOGETHER`` characters are encoded in one call.
+        """
+        held, size = [], 0
+        for text in texts:
+            held.append(_UNIT.findall(text or ""))
+            size += len(text or "")
+            if size >= TOGETHER:
+                yield from self._look_up(held)
+                held, size = [], 0
+        yield from self._look_up(held)
+
+    def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        new = list(set().union(*texts).difference(self.known))
+        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[unit] = array("I", found.ids).tobytes()
+        for units in texts:
+            yield b"".join(map(self.known.__getitem__, units))
 
 
 @lru_cache(maxsize=2)

@@ -116,8 +116,9 @@ def test_remembered_words_give_the_tokenizers_ids():
     for path in (BYTES, WORDS):
         own, plain = tokens.Encoder(tokens.definition(path)), Tokenizer.from_file(path)
         plain.encode_special_tokens = True
-        for text in [*texts, "a <|endoftext|> b", ""]:
-            assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        texts += ["a <|endoftext|> b", "it's 12th-c. café's, caféж's", ""]
+        for text, ids in zip(texts, own.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def encoded(path, text, end):
