@@ -28,6 +28,7 @@ from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
 from liveplex.operators import words as W
 from liveplex.plans import jobs as J
+from liveplex.plans import search as SE
 from liveplex.plans import store as ST
 from liveplex.session import ensure_checkpoint_dir
 from liveplex.sources import logs as L
@@ -664,3 +665,13 @@ def broadcast_keywords(spark: SparkSession, base: str) -> DataFrame:
 def lookalike_nicknames(spark: SparkSession, base: str) -> DataFrame:
     """Nicknames of different viewers that look the same but are written differently."""
     return N.lookalike_nicknames(chats(spark, base))
+
+
+SEARCH_TEXTS = ["노래 한 곡", "CLIP it!", "감사해요 풍선", "방송", "없는단어"]
+
+
+def chat_word_search(spark: SparkSession, base: str, texts: list[str] = SEARCH_TEXTS) -> DataFrame:
+    """Store a word index of all chat, then find the messages that hold all words of each text."""
+    store = _scratch(spark, "word-index")
+    SE.build_word_index(chats(spark, base), store)
+    return SE.search_chats(spark, store, texts)

@@ -648,7 +648,17 @@ WHERE look IN (SELECT look FROM looks GROUP BY look
 GROUP BY look, user_nick, user_id
 """
 
+CHAT_WORD_SEARCH_SQL = with_(VALID_CHAT) + """
+, asked AS (
+  SELECT search, regexp_extract_all(lower(nfc_normalize(search)), '[\\p{L}\\p{N}]+') AS words
+  FROM (SELECT unnest(['노래 한 곡', 'CLIP it!', '감사해요 풍선', '방송', '없는단어']) AS search)
+), said AS (SELECT *, regexp_extract_all(lower(nfc_normalize(chat_text)), '[\\p{L}\\p{N}]+') AS spoken FROM valid_chat)
+SELECT search, file_name, line_no, bj_id, b_start_time, user_id, user_nick, chat_now, chat_text
+FROM said JOIN asked ON len(words) > 0 AND list_has_all(spoken, words)
+"""
+
 ORACLES = {
+    "chat_word_search": CHAT_WORD_SEARCH_SQL,
     "log_store_rebuild": LOG_STORE_REBUILD_SQL,
     "viewer_data_erasure": VIEWER_DATA_ERASURE_SQL,
     "chat_quarantine_replay": CHAT_QUARANTINE_REPLAY_SQL,
