@@ -9,10 +9,12 @@ of a busy viewer with every gift. Both joins here stay equi-joins:
   A chat lies in one bin, so no pair is produced twice, and work grows with
   the output plus the input, not with the product of a viewer's rows.
 * :func:`chats_after_gifts` has no upper bound, so its output is every
-  (chat, gift) pair with ``chat_sec >= gift_sec - before``. Gifts are ranked
-  by their threshold; a running count tells each chat how many gifts it
-  passes, and the chat is expanded into exactly those ranks and equi-joined.
-  The work is proportional to the output.
+  (chat, gift) pair with ``chat_sec >= gift_sec - before``. On one timeline of
+  both, a running count of gifts gives each gift its rank and tells each chat how
+  many gifts it passes; the chat is expanded into exactly those ranks and
+  equi-joined. Counts run inside time chunks and start from the sum of earlier
+  chunks, so one busy viewer is spread over tasks. The work is proportional
+  to the output.
 """
 
 from __future__ import annotations
@@ -53,34 +55,32 @@ def chats_near_gifts(chat_cells: DataFrame, gift_cells: DataFrame,
 
 
 def chats_after_gifts(chat_cells: DataFrame, gift_cells: DataFrame,
-                      before: int = 20) -> DataFrame:
+                      before: int = 20, chunk_seconds: int = 3600) -> DataFrame:
     """Every (chat, gift) pair of a viewer with ``chat_sec >= gift_sec - before``.
 
     Inputs are the cells of one or more (family, qualifier) columns; pairs
     never cross a column.
     """
-    col_key = ["family", "qualifier"]
-    gifts = gift_cells.select(*col_key, F.col("key").alias("gift_key"), "amount",
-                              F.col("ts").alias("gift_ts_ms"),
-                              (_sec("ts") - before).alias("threshold"))
-    chats = chat_cells.select(*col_key, F.col("key").alias("chat_key"),
-                              F.get(F.col("messages"), 0).alias("chat"),
-                              F.col("ts").alias("chat_ts_ms"), _sec("ts").alias("chat_sec"))
-    # Rank gifts by threshold; a chat passes the gifts ranked 1..k.
-    ranked = gifts.withColumn("rank", F.row_number().over(
-        Window.partitionBy(*col_key).orderBy("threshold", "gift_key")))
-    # k per chat: gifts with threshold <= chat_sec, from a merged timeline.
-    timeline = (ranked.select(*col_key, F.col("threshold").alias("t"), F.lit(0).alias("kind"),
-                              F.lit(None).cast("string").alias("chat_key"))
-                .unionByName(chats.select(*col_key, F.col("chat_sec").alias("t"),
-                                          F.lit(1).alias("kind"), "chat_key")))
-    running = Window.partitionBy(*col_key).orderBy("t", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    passed = (timeline.withColumn("k", F.sum(1 - F.col("kind")).over(running))
-              .where(F.col("kind") == 1).select(*col_key, "chat_key", "k"))
-    expanded = (chats.join(passed, col_key + ["chat_key"])
-                .where(F.col("k") > 0)
-                .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("k")))))
-    return (expanded.join(ranked, col_key + ["rank"])
-            .select("chat_key", "chat", F.timestamp_millis("chat_ts_ms").alias("chat_ts"),
-                    "gift_key", "amount", F.timestamp_millis("gift_ts_ms").alias("gift_ts")))
+    who = ["family", "qualifier"]
+    gifts = gift_cells.select(*who, (_sec("ts") - before).alias("t"), F.lit(0).alias("is_chat"), "key",
+                              "ts", "amount", F.lit(None).cast("string").alias("chat"))
+    chats = chat_cells.select(*who, _sec("ts").alias("t"), F.lit(1).alias("is_chat"), "key",
+                              "ts", F.lit(None).cast(gift_cells.schema["amount"].dataType).alias("amount"),
+                              F.get(F.col("messages"), 0).alias("chat"))
+    # A gift precedes the chats of its threshold.
+    timeline = gifts.unionByName(chats).withColumn("chunk", F.floor(F.col("t") / chunk_seconds))
+    running = (Window.partitionBy(*who, "chunk").orderBy("t", "is_chat", "key")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*who).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    is_gift = 1 - F.col("is_chat")
+    sums = (timeline.groupBy(*who, "chunk").agg(F.sum(is_gift).alias("n"))
+            .select(*who, "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before")))
+    counted = (timeline.withColumn("n", F.sum(is_gift).over(running)).join(sums, [*who, "chunk"])
+               .withColumn("rank", F.col("n") + F.col("n_before")))
+    ranked = counted.where("is_chat = 0").select(
+        *who, "rank", F.col("key").alias("gift_key"), "amount", F.timestamp_millis("ts").alias("gift_ts"))
+    passing = counted.where("is_chat = 1 AND rank > 0").select(
+        *who, F.explode(F.sequence(F.lit(1).cast("bigint"), "rank")).alias("rank"), F.col("key").alias("chat_key"),
+        "chat", F.timestamp_millis("ts").alias("chat_ts"))
+    return (passing.join(ranked, [*who, "rank"])
+            .select("chat_key", "chat", "chat_ts", "gift_key", "amount", "gift_ts"))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from liveplex.operators import audience, nicknames, words
+from liveplex.operators import audience, cells, nicknames, timejoins, words
 from liveplex.plans import jobs as J
 from liveplex.sources import logs as L
 from tests.logs import chat_log, gift_log
@@ -72,3 +72,16 @@ def test_empty_logs_give_empty_tables(spark, tmp_path):
     assert J.load_chat_cells(spark, chats, f"{out}/cells").isEmpty() and J.load_gift_cells(spark, gifts, f"{out}/gifts").isEmpty()
     J.build_nick_store(spark, chats, f"{out}/store")
     assert J.lookup_nicks(spark, f"{out}/store", ["A"]).isEmpty()
+
+
+@pytest.mark.parametrize("chunk", [7, 3600])
+def test_chats_after_gifts_equal_all_pairs(spark, chunk):
+    rnd = random.Random(9)
+    chats = [dict(user_id=rnd.choice("uv"), chat_now=str(rnd.randrange(-50_000, 90_000)), chat_text=str(i)) for i in range(80)]
+    gifts = [dict(user_id=rnd.choice("uw"), now_time=str(rnd.randrange(-50_000, 90_000, 1500)), balloon_num=str(i)) for i in range(40)]
+    held = [cells.chat_cells(L.chat_events(chat_log(spark, chats))), cells.gift_cells(L.gift_events(gift_log(spark, gifts)))]
+    one, other = ([r.asDict() for r in table.collect()] for table in held)
+    want = Counter((c["key"], c["messages"][0], g["key"], g["amount"]) for c in one for g in other
+                   if c["qualifier"] == g["qualifier"] and c["ts"] // 1000 >= g["ts"] // 1000 - 20)
+    got = timejoins.chats_after_gifts(*held, 20, chunk)
+    assert want and Counter((r.chat_key, r.chat, r.gift_key, r.amount) for r in got.collect()) == want
