@@ -54,7 +54,7 @@ def test_updates_equal_a_rebuild(spark, data_dir, tmp_path):
     chats, gifts = logs(spark, data_dir)
     whole, grown = str(tmp_path / "whole"), str(tmp_path / "grown")
     ST.rebuild(spark, whole, chats, gifts)
-    # Odd minutes of the hour first, so that many cells and spans get lines in both runs.
+    # Half of the files first, dealt by checksum, so that many nickname spans get lines in both runs.
     part = F.crc32(F.col("file_name").cast("binary")) % 2 == 0
     new = ST.update(spark, grown, chats.where(part), gifts.where(part))
     assert new["chat"] == chats.where(part).select("file_name").distinct().count()
