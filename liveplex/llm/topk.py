@@ -9,10 +9,12 @@ candidates' scores are resolved.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ SCALE = 64
 GROUPS = 4
 # A task holds so many queries and so many candidates at a time.
 QUERIES, CANDIDATES = 512, 32768
-# Components beyond this could overflow a score; no sensible embedding has them.
+# Vectors with larger quantized components are scored apart, as their scores may not fit 64 bits.
 LARGEST = float(1 << 27)
 
 
@@ -33,6 +35,14 @@ def quantized(vector: Column, scale: int = SCALE) -> Column:
     return F.when(fine, F.transform(F.when(fine, scaled), lambda x: F.floor(x).cast("int")))
 
 
+def large_components(vector: Column, scale: int = SCALE) -> Column:
+    """scale * x of each component, not rounded; null if any is null or not finite."""
+    values = F.transform(vector, lambda x: x.cast("double"))
+    most = F.lit(sys.float_info.max)
+    return F.when(F.forall(values, lambda x: F.abs(x) <= most),
+                  F.transform(values, lambda x: F.greatest(F.least(x * scale, most), -most)))
+
+
 def best(parts: np.ndarray, k: int, ids: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and scores of the ``k`` best columns of ``parts`` (a row per list), ties to smaller ids.
 
@@ -78,42 +88,89 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             yield from ((name, i, s) for i, s in zip(ids[found].tolist(), scores.tolist()))
 
 
+def search_large(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                 k: int) -> Iterator[tuple[int, int, int]]:
+    """Like ``search_block`` for whole numbers of any size, held as doubles.
+
+    A score beyond 64 bits counts as the nearest 64-bit number. Floating point
+    bounds each score; scores that may be among the best are then computed exactly.
+    """
+    numbers = lambda row: [int(x) for x in row.tolist()]
+    end = 2.0 ** 63
+    for name, query in zip(query_ids.tolist(), queries):
+        with np.errstate(all="ignore"):
+            score = vectors @ query
+            error = np.abs(vectors) @ np.abs(query) * ((len(query) + 2) * 2.0 ** -52) + 1
+            known = np.isfinite(score) & np.isfinite(error)
+            low = np.where(known, score - error, -end).clip(-end, end)
+            high = np.where(known, score + error, end).clip(-end, end)
+        others = np.flatnonzero(ids != name)
+        if len(others) > k:
+            others = others[high[others] >= np.partition(low[others], len(others) - k)[len(others) - k]]
+        asked, found = numbers(query), []
+        for i in others.tolist():
+            # Equal bounds mean that the score lies beyond 64 bits.
+            exact = int(low[i]) if low[i] == high[i] else sum(a * b for a, b in zip(asked, numbers(vectors[i])))
+            found.append((-max(min(exact, (1 << 63) - 1), -1 << 63), int(ids[i])))
+        yield from ((name, i, -s) for s, i in sorted(found)[:k])
+
+
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros, which add nothing to a score."""
     column = column.combine_chunks()
-    sizes = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
+    sizes, values = column.value_lengths().fill_null(0).to_numpy(), column.flatten().to_numpy()
+    out = np.zeros((len(column), width), np.float64 if values.dtype.kind == "f" else np.int64)
+    out[np.arange(width) < sizes[:, None]] = values
     return out
 
 
+def _search(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
+    """The best matches of ordinary vectors among themselves, then of pairs with a large vector."""
+    if not len(queries) or not len(candidates):
+        return
+    width = max(pc.max(t.column(c).combine_chunks().value_lengths()).as_py() or 0
+                for t in (queries, candidates) for c in ("v", "large"))
+    ids = lambda t: t.column("id").to_numpy()
+    ordinary = lambda t: _matrix(t.column("v"), width)
+    # A row has one of the two vectors; the other one is zero.
+    doubles = lambda t: ordinary(t) + np.floor(_matrix(t.column("large"), width))
+    (asked, large_asked), (held, large_held) = (
+        (t.filter(pc.is_valid(t.column("v"))), t.filter(pc.is_null(t.column("v")))) for t in (queries, candidates))
+    if len(asked) and len(held):
+        yield from search_block(ids(held), ordinary(held), ids(asked), ordinary(asked), k)
+    if len(large_asked):
+        yield from search_large(ids(candidates), doubles(candidates), ids(large_asked), doubles(large_asked), k)
+    if len(asked) and len(large_held):
+        yield from search_large(ids(large_held), doubles(large_held), ids(asked), doubles(asked), k)
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id",
           embedding: str = "embedding", scale: int = SCALE) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Queries are the rows where ``is_query`` holds; all other rows are candidates,
-    and so are the other queries. Scores are inner products of quantized vectors.
-    Vectors with a null id, or that can't be quantized, take no part. Of repeated
-    ids one row counts.
+    and so are the other queries. Scores are inner products of quantized vectors;
+    one beyond 64 bits counts as the nearest 64-bit number. Vectors with a null id,
+    and null vectors or those with a null or non-finite component, take no part.
+    Of repeated ids one row counts.
     """
     rows = vectors.select(F.col(vec_id).alias("id"), quantized(F.col(embedding), scale).alias("v"),
+                          large_components(F.col(embedding), scale).alias("large"),
                           F.coalesce(is_query, F.lit(False)).alias("asks"))
-    rows = materialize(rows.where("id IS NOT NULL AND v IS NOT NULL").groupBy("id").agg(
-        F.max("v").alias("v"), F.max("asks").alias("asks")))
+    # A row carries only one of its two forms.
+    rows = rows.withColumn("large", F.when(F.col("v").isNull(), F.col("large")))
+    rows = materialize(rows.where("id IS NOT NULL AND (v IS NOT NULL OR large IS NOT NULL)").groupBy("id").agg(
+        F.max(F.struct("v", "large")).alias("form"), F.max("asks").alias("asks"))
+        .select("id", "form.v", F.when(F.col("form.v").isNull(), F.col("form.large")).alias("large"), "asks"))
     size = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col("asks"), 1))).first()
     blocks, asking = (max(1, -(-n // most)) for n, most in zip(size, (CANDIDATES, QUERIES)))
     block = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = rows.where("asks").select("id", "v", block(asking, 1).alias("q"), every(blocks).alias("c"))
-    held = rows.select("id", "v", every(asking).alias("q"), block(blocks, 2).alias("c"))
+    asked = rows.where("asks").select("id", "v", "large", block(asking, 1).alias("q"), every(blocks).alias("c"))
+    held = rows.select("id", "v", "large", every(asking).alias("q"), block(blocks, 2).alias("c"))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(candidates):
-            width = max(np.diff(t.column("v").combine_chunks().offsets.to_numpy()).max() for t in (queries, candidates))
-            found = search_block(candidates.column("id").to_numpy(), _matrix(candidates.column("v"), width),
-                                 queries.column("id").to_numpy(), _matrix(queries.column("v"), width), k)
-        columns = list(zip(*found)) or [()] * 3
+        columns = list(zip(*_search(queries, candidates, k))) or [()] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
     near = asked.groupBy("q", "c").cogroup(held.groupBy("q", "c")).applyInArrow(

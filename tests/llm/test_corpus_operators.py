@@ -1,6 +1,7 @@
 """Near duplicates, passages, packing, token files, archives and search against plain Python."""
 
 import random
+import sys
 import zipfile
 from base64 import b32encode
 from collections import Counter, defaultdict
@@ -233,6 +234,25 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert not found and topk.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_scores_vectors_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATES", 40)
+    rnd = np.random.default_rng(5)
+    rows = [(i, rnd.normal(0, 1, 8).round(2).tolist()) for i in range(90)]
+    for i, size in enumerate([3e6, -3e6, 1e12, 1e12, -1e12, 1e38, 1.7e308]):
+        rows.append((100 + i, [size, *rnd.normal(0, 1, 7).tolist()]))
+        rows.append((200 + i, [size, 1.0 - size, *rnd.normal(0, 1, 6).tolist()]))
+    found = defaultdict(list)
+    for r in topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                        F.col("vec_id") % 2 == 0, 7).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append((r["vec_id"], r["score"]))
+    whole = {i: [int(min(max(x * 64, -sys.float_info.max), sys.float_info.max) // 1) for x in v] for i, v in rows}
+    for q in (i for i in whole if i % 2 == 0):
+        score = lambda v: max(min(sum(a * b for a, b in zip(v, whole[q])), 2 ** 63 - 1), -2 ** 63)
+        best = sorted((-score(v), i) for i, v in whole.items() if i != q)[:7]
+        assert found.pop(q) == [(i, -s) for s, i in best]
+    assert not found
+
+
 def test_equal_passages_share_anchors_and_anchors_are_sparse():
     rnd = random.Random(4)
     prose = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n)).encode()
