@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveplex.operators.runs import hour_chunk, next_candidate
@@ -43,3 +43,19 @@ def watch_time(readings: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
             .select(*BROADCAST, F.col("peak.viewers").alias("peak_viewers"),
                     F.bitwise_not("peak.turned").alias("peak_at"), (F.col("area") / 3_600_000).alias("viewer_hours"),
                     F.when(F.col("length") > 0, F.col("area") / F.col("length")).alias("mean_viewers")))
+
+
+def audience_flow(chats: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """How often chatters went from one broadcaster straight to another, and how many did.
+
+    ``share`` is the part of all moves away from ``from_bj_id``. A viewer's next
+    line is searched per time chunk, so a very busy viewer is spread over tasks.
+    """
+    lines = chats.select("user_id", "chat_now", "bj_id").distinct()
+    steps = next_candidate(lines, ["user_id"], ["chat_now", "bj_id"], hour_chunk("chat_now", chunk_ms))
+    moves = (steps.select("user_id", F.col("bj_id").alias("from_bj_id"), F.col("next.bj_id").alias("to_bj_id"))
+             .where("from_bj_id != to_bj_id"))
+    pairs = (moves.groupBy("from_bj_id", "to_bj_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("from_bj_id", "to_bj_id").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_viewers")))
+    away = F.sum("n_moves").over(Window.partitionBy("from_bj_id"))
+    return pairs.withColumn("share", F.col("n_moves") / away)

@@ -326,3 +326,14 @@ def gift_cells_of_senders(gift_cells: DataFrame, senders: DataFrame) -> DataFram
             & (gift_cells["family"] == s["bStartTime"].cast("string")))
     return s.join(gift_cells, cond).select("userNick", "userId", "bStartTime", "key", "ts",
                                            F.col("amount").alias("balloonNum"))
+
+
+def gift_transcripts(gift_events: DataFrame, nicknames: DataFrame) -> DataFrame:
+    """One line per asked nickname, viewer and broadcast: the gifts sent under it, in time order."""
+    asked = gift_events.join(nicknames.withColumnRenamed("userNick", "user_nick"), "user_nick", "left_semi")
+    gifts = F.sort_array(F.collect_list(F.struct("now_time", "file_name", "line_no", "balloon_num")))
+    return (asked.groupBy(F.col("user_nick").alias("userNick"), F.col("user_id").alias("userId"),
+                          F.col("b_start_time").alias("bStartTime")).agg(gifts.alias("gifts"))
+            .select("userNick", "userId", "bStartTime",
+                    F.array_join(F.transform("gifts", lambda g: g["balloon_num"].cast("string")), ", ")
+                    .alias("transcript")))

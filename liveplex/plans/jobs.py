@@ -7,6 +7,7 @@ Run as ``python -m liveplex.plans.jobs <job> --input ... --output ...``.
 * ``export-gifts``: gift log -> key-sorted gzip Parquet export (the default job)
 * ``export-chats``: chat log -> key-sorted gzip Parquet export
 * ``build-nick-index``: chat log -> nickname index sorted by nickname
+* ``settle-gifts``: gift log -> weekly payout statements, beside the lines that can't be paid
 
 Each job first parses the log once into a Parquet dataset split by status
 (valid events beside quarantined lines), then builds its output from the
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
+from liveplex.operators import payouts as PO
 from liveplex.plans import tables as TB
 from liveplex.sources import logs as L
 
@@ -137,6 +139,14 @@ def build_gift_sender_index(spark: SparkSession, raw: DataFrame, out: str) -> Da
     return spark.read.parquet(out)
 
 
+def settle_gifts(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write payout statements to ``out/statements`` and invalid gift lines, which aren't paid, to ``out/unpaid``."""
+    L.gift_rejects(raw).write.parquet(f"{out}/unpaid")
+    statements = PO.weekly_statements(PO.arrived_gifts(raw))
+    statements.write.parquet(f"{out}/statements")
+    return spark.read.schema(statements.schema).parquet(f"{out}/statements")
+
+
 def _read_log(spark: SparkSession, path: str, kind: str, text: bool) -> DataFrame:
     if text:
         return L.read_chat_text(spark, path) if kind == "chat" else L.read_gift_text(spark, path)
@@ -149,7 +159,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="liveplex.plans.jobs")
     parser.add_argument("job", nargs="?", default="export-gifts",
                         choices=["load-chat-cells", "load-gift-cells", "export-gifts",
-                                 "export-chats", "build-nick-index", "build-nick-store", "lookup-nicks"])
+                                 "export-chats", "build-nick-index", "build-nick-store", "lookup-nicks",
+                                 "settle-gifts"])
     parser.add_argument("--input", required=True,
                         help="log table (Parquet) or text folder; for lookup-nicks the store")
     parser.add_argument("--nick", action="append", default=[], help="a nickname to look up; may be repeated")
@@ -173,6 +184,8 @@ def main(argv: list[str] | None = None) -> int:
         export_gifts(spark, raw, args.output, args.buckets)
     elif args.job == "export-chats":
         export_chats(spark, raw, args.output, args.buckets)
+    elif args.job == "settle-gifts":
+        settle_gifts(spark, raw, args.output)
     elif args.job == "build-nick-store":
         build_nick_store(spark, raw, args.output, args.buckets)
     else:

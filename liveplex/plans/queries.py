@@ -24,6 +24,7 @@ from liveplex.operators import nicknames as N
 from liveplex.operators import sketches as K
 from liveplex.operators import payload_tables as P
 from liveplex.operators import search as S
+from liveplex.operators import suggestions as SG
 from liveplex.operators import timejoins as T
 from liveplex.operators import views as V
 from liveplex.operators import words as W
@@ -667,6 +668,26 @@ def lookalike_nicknames(spark: SparkSession, base: str) -> DataFrame:
     return N.lookalike_nicknames(chats(spark, base))
 
 
+def audience_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Between which broadcasters chatters move, to find partners for joint shows."""
+    return AU.audience_flow(chats(spark, base))
+
+
+def gift_sender_transcripts(spark: SparkSession, base: str) -> DataFrame:
+    """Per asked nickname, viewer and broadcast, the gifts sent under it, in time order."""
+    return N.gift_transcripts(gifts(spark, base), N.asked_nicknames(nick_queries(spark, base)))
+
+
+def gift_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly payout statements: every gift is paid once, in the week in which it first arrived."""
+    return J.settle_gifts(spark, gift_log(spark, base), _scratch(spark, "settlement"))
+
+
+def nick_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For asked nicknames that nobody used, the known ones closest to them."""
+    return SG.nick_suggestions(chats(spark, base), N.asked_nicknames(nick_queries(spark, base)))
+
+
 SEARCH_TEXTS = ["노래 한 곡", "CLIP it!", "감사해요 풍선", "방송", "없는단어"]
 
 

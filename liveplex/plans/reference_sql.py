@@ -657,7 +657,40 @@ SELECT search, file_name, line_no, bj_id, b_start_time, user_id, user_nick, chat
 FROM said JOIN asked ON len(words) > 0 AND list_has_all(spoken, words)
 """
 
+AUDIENCE_FLOW_SQL = with_(VALID_CHAT) + """
+, steps AS (
+  SELECT user_id, bj_id AS to_bj_id, lag(bj_id) OVER (PARTITION BY user_id ORDER BY chat_now, bj_id) AS from_bj_id
+  FROM valid_chat
+)
+SELECT from_bj_id, to_bj_id, count(*) AS n_moves, count(DISTINCT user_id) AS n_viewers,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_bj_id) AS share
+FROM steps WHERE from_bj_id != to_bj_id GROUP BY from_bj_id, to_bj_id
+"""
+
+GIFT_SENDER_TRANSCRIPTS_SQL = with_(VALID_GIFT) + """
+SELECT user_nick AS userNick, user_id AS userId, b_start_time AS bStartTime,
+       string_agg(CAST(balloon_num AS VARCHAR), ', ' ORDER BY now_time, file_name, line_no) AS transcript
+FROM valid_gift WHERE user_nick IN (SELECT user_nick FROM nick_queries) GROUP BY ALL
+"""
+
+GIFT_SETTLEMENT_SQL = with_(VALID_GIFT) + """
+, paid AS (
+  SELECT l.bj_id, any_value(v.balloon_num) AS balloon_num, any_value(v.now_time) AS now_time,
+         date_trunc('week', min(strptime(regexp_extract(l.file_name, '_([0-9]{10})\\.[^/]*$', 1), '%Y%m%d%H'))) AS week
+  FROM gift_log l JOIN valid_gift v ON v.file_name = l.file_name AND v.line_no = l.line_no
+  GROUP BY l.bj_id, l.bj_name, l.b_title, l.b_start_time, l.all_viewer, l.pc_viewer, l.mobile_viewer, l.relay_viewer,
+           l.total_viewer, l.user_id, l.login_index, l.user_nick, l.balloon_num, l.now_time, l.version, l.up_count
+)
+SELECT bj_id, CAST(week AS DATE) AS week, count(*) AS n_gifts, CAST(sum(balloon_num) AS BIGINT) AS balloons,
+       count(*) FILTER (now_time < epoch_ms(week)) AS late_gifts,
+       CAST(coalesce(sum(balloon_num) FILTER (now_time < epoch_ms(week)), 0) AS BIGINT) AS late_balloons
+FROM paid GROUP BY ALL
+"""
+
 ORACLES = {
+    "audience_flow": AUDIENCE_FLOW_SQL,
+    "gift_sender_transcripts": GIFT_SENDER_TRANSCRIPTS_SQL,
+    "gift_settlement": GIFT_SETTLEMENT_SQL,
     "chat_word_search": CHAT_WORD_SEARCH_SQL,
     "log_store_rebuild": LOG_STORE_REBUILD_SQL,
     "viewer_data_erasure": VIEWER_DATA_ERASURE_SQL,

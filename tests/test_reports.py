@@ -5,10 +5,11 @@ import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import date, datetime, timezone
 
 import pytest
 
-from liveplex.operators import audience, cells, nicknames, timejoins, words
+from liveplex.operators import audience, cells, nicknames, payouts, suggestions, timejoins, words
 from liveplex.plans import jobs as J
 from liveplex.sources import logs as L
 from tests.logs import chat_log, gift_log
@@ -85,3 +86,45 @@ def test_chats_after_gifts_equal_all_pairs(spark, chunk):
                    if c["qualifier"] == g["qualifier"] and c["ts"] // 1000 >= g["ts"] // 1000 - 20)
     got = timejoins.chats_after_gifts(*held, 20, chunk)
     assert want and Counter((r.chat_key, r.chat, r.gift_key, r.amount) for r in got.collect()) == want
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_suggestions_equal_plain_edit_distances(spark):
+    rnd = random.Random(11)
+    name = lambda: "".join(rnd.choice("abB별é🎉 ") for _ in range(rnd.randint(0, 9)))
+    rows = [dict(user_nick=name(), user_id=rnd.choice("uvw"), chat_now=str(rnd.randint(0, 99))) for _ in range(150)]
+    rows += [dict(user_nick=unicodedata.normalize("NFD", "별별이네")), dict(user_nick="long" * 60), dict(user_nick="bad", chat_now="x")]
+    asked = {name() for _ in range(120)} | {" 별별이네", "LONG" * 59 + "lng", "bad", "nothing near"}
+    look = lambda nick: unicodedata.normalize("NFC", nick).lower().strip()
+    known = defaultdict(list)
+    for r in rows[:-1]:
+        known[r["user_nick"]].append((r.get("user_id", "u1"), int(r.get("chat_now", 1000000))))
+    want = set()
+    for nick in asked - set(known):
+        far = {k: edits(look(nick), look(k)) for k in known}
+        want |= {(nick, k, d, len({u for u, _ in known[k]}), max(t for _, t in known[k]))
+                 for k, d in far.items() if d == min(far.values()) and d <= 2}
+    questions = spark.createDataFrame([(n,) for n in asked], "userNick string")
+    got = suggestions.nick_suggestions(L.chat_events(chat_log(spark, rows)), questions).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_each_gift_is_paid_in_the_week_it_arrived(spark):
+    at = lambda day, hour=0: str(int(datetime(2024, 1, day, hour, tzinfo=timezone.utc).timestamp() * 1000))
+    rows = [dict(now_time=at(7, 23), balloon_num="5", file_name="g_2024010723.tsv"),   # Sunday
+            dict(now_time=at(7, 23), balloon_num="5", file_name="g_2024010801.tsv"),   # its copy on Monday
+            dict(now_time=at(7, 22), balloon_num="-2", file_name="g_2024010800.tsv"),  # late
+            dict(now_time=at(8), balloon_num="+0", file_name="g_2024010800.tsv"),
+            dict(now_time=at(9), balloon_num="9", file_name="g_2024010900.tsv", bj_name=None),
+            dict(now_time=at(9), balloon_num="9", file_name="g_2024011500.tsv", bj_name=None),
+            dict(now_time=at(9), balloon_num="nine", file_name="g_2024010900.tsv")]
+    got = payouts.weekly_statements(payouts.arrived_gifts(gift_log(spark, rows))).orderBy("week").collect()
+    assert [tuple(r) for r in got] == [("bj1", date(2024, 1, 1), 1, 5, 0, 0), ("bj1", date(2024, 1, 8), 3, 7, 1, -2)]
