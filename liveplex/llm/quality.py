@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveplex.llm.common import WORD, if_small, let, materialize
+from liveplex.llm.common import WORD, if_small, let, materialize, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -114,8 +114,16 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source",
               max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """The rows of ``docs`` that pass the document rules and whose host isn't rejected."""
-    failed = let(measures(F.col(text)), fails)
-    judged = docs.select(F.col(host).cast("string").alias("host"), failed.alias("failed"))
-    bad = if_small(materialize(rejected_hosts(judged, max_rate)))
-    return docs.where(~failed).join(bad, docs[host].cast("string") == bad["host"], "left_anti")
+    """The rows of ``docs`` that pass the document rules and whose host isn't rejected.
+
+    The rows are stored with their verdict first: measuring a text costs far more
+    than reading it again.
+    """
+    flag = "_failed"
+    while flag in docs.columns:
+        flag = "_" + flag
+    judged = stored(docs.withColumn(flag, let(measures(F.col(text)), fails)), "quality")
+    hosts = judged.select(F.col(host).cast("string").alias("host"), F.col(flag).alias("failed"))
+    bad = if_small(materialize(rejected_hosts(hosts, max_rate)))
+    return judged.where(~F.col(flag)).join(
+        bad, judged[host].cast("string") == bad["host"], "left_anti").drop(flag)
