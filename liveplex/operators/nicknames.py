@@ -222,6 +222,10 @@ def nick_look(nicks: pd.Series) -> pd.Series:
     return nicks.map(lambda nick: normalize("NFC", nick).lower().strip())
 
 
+# Keeps Spark from testing looks for nulls on every chat line, before nicknames are made distinct.
+nick_look = nick_look.asNondeterministic()
+
+
 def lookalike_nicknames(events: DataFrame) -> DataFrame:
     """Viewers under nicknames that look the same but are written in several ways.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liveplex.operators.nicknames import nick_look
+from liveplex.session import ensure_checkpoint_dir
 
 
 def _pieces(look: Column, size: Column, part: Column, parts: int, shift: Column | int = 0) -> Column:
@@ -45,15 +46,17 @@ def nick_suggestions(events: DataFrame, nicknames: DataFrame, most: int = 2) ->
     Nicknames are compared by how they look. All that share the smallest distance
     are returned, with their number of viewers and last use.
     """
-    known = events.select(F.col("user_nick").alias("known_nick")).distinct().withColumn("look", nick_look("known_nick"))
+    # A viewer's lines are merged first, so that a busy nickname is counted by many tasks.
+    use = (events.groupBy("user_nick", "user_id").agg(F.max("chat_now").alias("last"))
+           .groupBy(F.col("user_nick").alias("known_nick"))
+           .agg(F.count(F.lit(1)).alias("n_users"), F.max("last").alias("last_seen")))
+    # Stored, as several steps need it and the log shouldn't be read for each.
+    ensure_checkpoint_dir(events.sparkSession)
+    known = use.withColumn("look", nick_look("known_nick")).checkpoint(eager=True)
     asked = (nicknames.select(F.col("userNick").alias("asked_nick")).distinct()
              .join(known, F.col("asked_nick") == F.col("known_nick"), "left_anti")
              .withColumn("asked", nick_look("asked_nick")))
     pairs = similar_looks(asked.select(F.col("asked").alias("look")).distinct(), known.select("look").distinct(), most)
     closest = pairs.withColumn("least", F.min("distance").over(Window.partitionBy("asked"))).where("distance = least")
-    found = asked.join(closest, "asked").join(known, "look").select("asked_nick", "known_nick", "distance")
-    # A viewer's lines are merged first, so that a busy nickname is counted by many tasks.
-    use = (events.groupBy("user_nick", "user_id").agg(F.max("chat_now").alias("last"))
-           .groupBy("user_nick").agg(F.count(F.lit(1)).alias("n_users"), F.max("last").alias("last_seen")))
-    return (found.join(use, found["known_nick"] == use["user_nick"])
+    return (asked.join(closest, "asked").join(known, "look")
             .select("asked_nick", "known_nick", "distance", "n_users", "last_seen"))

@@ -66,3 +66,9 @@ def test_runs_and_next_rows_read_each_log_once(spark, data_dir, name, logs):
     assert df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == logs and "ReusedExchange" in final
+
+
+def test_nickname_looks_are_computed_per_distinct_name(spark, data_dir):
+    lines = _plan(Q.lookalike_nicknames(spark, f"{data_dir}/sf0.001")).split("\n")
+    below = [under for line, under in zip(lines, lines[1:]) if "ArrowEvalPython" in line]
+    assert below and all("HashAggregate" in line or "AQEShuffleRead" in line for line in below)
