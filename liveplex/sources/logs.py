@@ -33,10 +33,6 @@ GIFT_FIELDS = [
     "version", "up_count",
 ]
 
-# A chat line must carry at least the fields up to chat_now, a gift line up to now_time.
-CHAT_MIN_FIELDS = 18
-GIFT_MIN_FIELDS = 14
-
 # Plain integers: optional sign, digits only. Anchored to the whole value so a
 # padded or suffixed number (" 12", "12.0") is rejected before casting.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
