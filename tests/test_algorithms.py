@@ -95,6 +95,22 @@ def test_broadcaster_rank_matches_dense_power_iteration(spark, data_dir):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_overlap_pagerank_keeps_rank_vectors_off_the_driver(spark, monkeypatch):
+    plans, cut = [], G._cut
+
+    def watched(df):
+        done = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(G, "_cut", watched)
+    pairs = spark.createDataFrame([("a", "u"), ("b", "u"), ("b", "v"), ("c", "v"), ("d", "w")], "node string, member string")
+    ranks = {r["node"]: r["rank"] for r in G.overlap_pagerank(pairs, "node", "member", iterations=2).collect()}
+    assert math.isclose(sum(ranks.values()), 1.0) and ranks["a"] == ranks["c"] < ranks["b"]
+    steps = [plan for plan in plans if "prev" in plan]
+    assert len(steps) == 2 and not any("Broadcast" in plan for plan in steps)
+
+
 def test_approx_chatters_within_five_percent(spark, data_dir, lines):
     exact = defaultdict(set)
     for bj, start, user, *_ in lines:
