@@ -37,7 +37,7 @@ from liveplex.functions.keys import key_parts, key_text_ms
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
 from liveplex.plans import tables as TB
-from liveplex.plans.incremental import epoch_day
+from liveplex.plans.incremental import epoch_day, lines_of
 from liveplex.session import ensure_checkpoint_dir
 from liveplex.sources import logs as L
 
@@ -154,7 +154,7 @@ def _apply(spark: SparkSession, store: str, change: str, tables: list[str]) -> N
         _write(rows, store, name, "dynamic")
         # Partitions left without any row are not in the write above. Each is a folder of its own.
         inner = T.StructType([field for field in table.schema.fields if field != part])
-        emptied = touched.join(rows, table.part, "left_anti").toLocalIterator()
+        emptied = touched.join(rows.select(table.part).distinct(), table.part, "left_anti").toLocalIterator()
         _at_once(lambda row: _clear(spark, f"{store}/{name}/{table.part}={row[0]}", inner), emptied)
 
     _at_once(replace, tables)
@@ -251,7 +251,8 @@ def _merged(spark: SparkSession, store: str, new: dict[str, DataFrame],
     for name, rows in new.items():
         part = ALL[name].part
         touched = places.select(part).distinct()
-        kept = read_table(spark, store, name).join(touched, part, "left_semi")
+        # Each partition is a folder, so their list is short. Rows dealt out by partition would crowd in few tasks.
+        kept = read_table(spark, store, name).join(F.broadcast(touched), part, "left_semi")
         merged = MERGES[name](kept.unionByName(rows))
         parts[name] = (merged if part in merged.columns else merged.withColumn(part, epoch_day("bStartTime")), touched)
     return parts
@@ -269,7 +270,7 @@ def update(spark: SparkSession, store: str, chats: DataFrame, gifts: DataFrame)
     new = {}
     for kind, raw in (("chat", chats), ("gift", gifts)):
         known = read_table(spark, store, f"{kind}_files").select("file_name").distinct()
-        new[kind] = raw.join(known, "file_name", "left_anti").select(*raw.columns)
+        new[kind] = lines_of(raw, known, "left_anti").select(*raw.columns)
     counts = {kind: rows.select("file_name").distinct().count() for kind, rows in new.items()}
     if any(counts.values()):
         chat_events, gift_events = L.chat_events(new["chat"]), L.gift_events(new["gift"])
@@ -306,7 +307,7 @@ def replay_quarantine(spark: SparkSession, store: str) -> DataFrame:
     events = repaired.select(*L.CHAT_EVENT_COLUMNS)
     if not repaired.isEmpty():
         left = (lines.where(F.col("reason").isNotNull())
-                .join(repaired.select("run").distinct(), "run", "left_semi").select("text.*"))
+                .join(F.broadcast(repaired.select("run").distinct()), "run", "left_semi").select("text.*"))
         parts = _merged(spark, store, _chat_tables(events, *_settings(spark, store)), events)
         replace_partitions(spark, store, parts | {"chat_quarantine": (left, repaired)})
     return events
@@ -331,7 +332,7 @@ def erase_viewers(spark: SparkSession, store: str, viewers: DataFrame) -> DataFr
         hits = rows.join(gone, same, "left_semi").groupBy(table.part).count().checkpoint()
         erased[name] = hits.agg(F.sum("count")).first()[0] or 0
         if erased[name]:
-            left = rows.join(hits.select(table.part), table.part, "left_semi").join(gone, same, "left_anti")
+            left = rows.join(F.broadcast(hits.select(table.part)), table.part, "left_semi").join(gone, same, "left_anti")
             parts[name] = (left, hits)
     if parts:
         replace_partitions(spark, store, parts)
