@@ -2,10 +2,15 @@
 
 import pytest
 
+from liveplex.operators import nicknames as N
 from liveplex.operators import views as V
+from liveplex.plans import incremental as INC
 from liveplex.plans import jobs as J
 from liveplex.plans import queries as Q
+from liveplex.plans import store as ST
 from liveplex.plans import tables as TB
+from liveplex.sources import logs as L
+from tests.logs import chat_log, gift_log
 
 
 def _plan(df):
@@ -72,3 +77,19 @@ def test_nickname_looks_are_computed_per_distinct_name(spark, data_dir):
     lines = _plan(Q.lookalike_nicknames(spark, f"{data_dir}/sf0.001")).split("\n")
     below = [under for line, under in zip(lines, lines[1:]) if "ArrowEvalPython" in line]
     assert below and all("HashAggregate" in line or "AQEShuffleRead" in line for line in below)
+
+
+def test_text_and_stored_rows_are_not_shuffled_to_find_their_files(spark, tmp_path, monkeypatch):
+    """Lists of files and partitions go to the rows, even where Spark's estimates call them large (rows made up)."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        (tmp_path / "chat_1.log").write_text("a\nb\n", encoding="utf-8")
+        assert "SortMergeJoin" not in _plan(L.numbered_lines(spark, str(tmp_path), "*.log"))
+        log, root = chat_log(spark, [{"file_name": "f1"}, {"file_name": "f2"}]), str(tmp_path / "table")
+        seen, build = [], N.nick_index
+        monkeypatch.setattr(N, "nick_index", lambda events: seen.append(_plan(events)) or build(events))
+        INC.upsert_nick_index(spark, log.where("file_name = 'f1'"), root)
+        ST.update(spark, str(tmp_path / "store"), log, gift_log(spark, []))
+        assert len(seen) == 2 and not any("SortMergeJoin" in plan for plan in seen)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
