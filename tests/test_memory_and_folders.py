@@ -27,6 +27,7 @@ def _reload(spark, log, out):
 @pytest.mark.parametrize("load", [
     pytest.param(lambda spark, log, out: J.load_chat_cells(spark, log, out), id="cells"),
     pytest.param(lambda spark, log, out: J.ingest_chats(spark, log, f"{out}/ingest"), id="events"),
+    pytest.param(lambda spark, log, out: L.ingest_chat_log(log, f"{out}/ingest"), id="quarantine"),
     pytest.param(_reload, id="reload"),
 ])
 def test_log_text_is_split_without_sorting_it(spark, tmp_path, monkeypatch, load):
