@@ -29,6 +29,7 @@ def _reload(spark, log, out):
     pytest.param(lambda spark, log, out: J.ingest_chats(spark, log, f"{out}/ingest"), id="events"),
     pytest.param(lambda spark, log, out: L.ingest_chat_log(log, f"{out}/ingest"), id="quarantine"),
     pytest.param(_reload, id="reload"),
+    pytest.param(lambda spark, log, out: INC.append_chat_batch(spark, log, out), id="batch"),
 ])
 def test_log_text_is_split_without_sorting_it(spark, tmp_path, monkeypatch, load):
     name, at_once, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
