@@ -64,11 +64,13 @@ def _index(*times: str) -> T.StructType:
                         + [T.StructField(n, number) for n in ("bStartTime", *times, "start_day")])
 
 
+# All tables are kept by the day on which a broadcast started. A folder for each broadcast
+# would cost far more time than its rows, as most broadcasts are short.
 TABLES = {
-    "chat_cells": Table(_with(TB.CHAT_CELL_SCHEMA, "places", T.ArrayType(PLACE)), "family", "qualifier",
-                        ("family", "key", "qualifier")),
-    "gift_cells": Table(_with(TB.GIFT_CELL_SCHEMA, "place", PLACE), "family", "qualifier",
-                        ("family", "key", "qualifier")),
+    "chat_cells": Table(_with(_with(TB.CHAT_CELL_SCHEMA, "places", T.ArrayType(PLACE)), "start_day", T.LongType()),
+                        "start_day", "qualifier", ("start_day", "family", "key", "qualifier")),
+    "gift_cells": Table(_with(_with(TB.GIFT_CELL_SCHEMA, "place", PLACE), "start_day", T.LongType()),
+                        "start_day", "qualifier", ("start_day", "family", "key", "qualifier")),
     "nick_index": Table(_index("nickChangeStartTime", "nickChangeEndTime"), "start_day", "userId",
                         ("start_day", "userNick", "userId")),
     "gift_sender_index": Table(_index(), "start_day", "userId", ("start_day", "userNick", "userId")),
@@ -191,12 +193,12 @@ def _settings(spark: SparkSession, store: str) -> tuple[int, str]:
 
 
 def _chat_tables(events: DataFrame, buckets: int, tz: str) -> dict[str, DataFrame]:
-    return {"chat_cells": C.chat_cells(events, buckets, tz, with_places=True),
+    return {"chat_cells": C.chat_cells(events, buckets, tz, with_places=True).withColumn("start_day", epoch_day("family")),
             "nick_index": N.nick_index(events).withColumn("start_day", epoch_day("bStartTime"))}
 
 
 def _gift_tables(events: DataFrame, buckets: int, tz: str) -> dict[str, DataFrame]:
-    return {"gift_cells": C.gift_cells(events, buckets, tz, with_place=True),
+    return {"gift_cells": C.gift_cells(events, buckets, tz, with_place=True).withColumn("start_day", epoch_day("family")),
             "gift_sender_index": N.gift_sender_index(events).withColumn("start_day", epoch_day("bStartTime"))}
 
 
@@ -246,15 +248,13 @@ def _merged(spark: SparkSession, store: str, new: dict[str, DataFrame],
             events: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
     """New rows, made from ``events``, joined with the stored ones of the partitions that they fall into."""
     parts = {}
-    places = events.select(F.col("b_start_time").cast("string").alias("family"),
-                           epoch_day("b_start_time").alias("start_day"))
+    touched = events.select(epoch_day("b_start_time").alias("start_day")).distinct()
     for name, rows in new.items():
-        part = ALL[name].part
-        touched = places.select(part).distinct()
-        # Each partition is a folder, so their list is short. Rows dealt out by partition would crowd in few tasks.
-        kept = read_table(spark, store, name).join(F.broadcast(touched), part, "left_semi")
+        # Each day is a folder, so their list is short. Rows dealt out by day would crowd in few tasks.
+        kept = read_table(spark, store, name).join(F.broadcast(touched), "start_day", "left_semi")
         merged = MERGES[name](kept.unionByName(rows))
-        parts[name] = (merged if part in merged.columns else merged.withColumn(part, epoch_day("bStartTime")), touched)
+        start = "family" if "family" in merged.columns else "bStartTime"
+        parts[name] = (merged.withColumn("start_day", epoch_day(start)), touched)
     return parts
 
 

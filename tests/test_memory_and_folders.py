@@ -43,3 +43,20 @@ def test_log_text_is_split_without_sorting_it(spark, tmp_path, monkeypatch, load
     assert at_once["ingest"] > 3
     # Cells stay sorted by key, and the setting is put back.
     assert at_once.get("cells", 0) == 0 and int(spark.conf.get(name)) == 0
+
+
+def test_broadcasts_of_a_day_share_a_folder_of_the_store(spark, tmp_path):
+    store = str(tmp_path / "store")
+    starts = [str(DAY + i) for i in range(5)]
+    chats = chat_log(spark, [dict(b_start_time=s, user_id=f"u{s}") for s in starts] + [dict(b_start_time=f"{DAY + 9}.0")])
+    gifts = gift_log(spark, [dict(b_start_time=s) for s in starts])
+
+    def folders():
+        return {f for table in ("chat_cells", "gift_cells") for f in os.listdir(f"{store}/{table}") if "=" in f}
+
+    ST.rebuild(spark, store, chats, gifts)
+    assert folders() == {"start_day=1"}
+    assert ST.replay_quarantine(spark, store).count() == 1
+    assert folders() == {"start_day=1"} and ST.read_table(spark, store, "chat_cells").count() == 6
+    ST.erase_viewers(spark, store, spark.createDataFrame([(f"u{starts[0]}",)], "user_id string"))
+    assert folders() == {"start_day=1"} and ST.read_table(spark, store, "chat_cells").count() == 5
