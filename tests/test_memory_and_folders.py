@@ -45,6 +45,11 @@ def test_log_text_is_split_without_sorting_it(spark, tmp_path, monkeypatch, load
     assert at_once.get("cells", 0) == 0 and int(spark.conf.get(name)) == 0
 
 
+def test_payloads_encode_each_message_once(spark):
+    packed = spark.createDataFrame([(["a", "별"],)], "m array<string>").select(pack_messages(F.col("m")).alias("p"))
+    assert packed._jdf.queryExecution().analyzed().toString().count("encode(") == 2  # plain text, and text by units
+
+
 def test_broadcasts_of_a_day_share_a_folder_of_the_store(spark, tmp_path):
     store = str(tmp_path / "store")
     starts = [str(DAY + i) for i in range(5)]
