@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liveplex.session import ensure_checkpoint_dir
+
 BROADCAST = ["bj_id", "b_start_time"]
 PROPENSITY_FEATURES = ["n_lines", "n_minutes", "active_minutes", "mean_chars",
                        "minutes_after_start", "n_nicknames"]
@@ -60,6 +62,9 @@ def gift_propensity(chats: DataFrame, gifts: DataFrame) -> DataFrame:
     rows = chatter_features(chats, gifts)
     for c in PROPENSITY_FEATURES:
         rows = rows.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
+    # Stored once, as scaling, training and scoring would each derive them from the logs anew.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -90,6 +95,8 @@ def viewer_segments(chats: DataFrame, gifts: DataFrame, k: int = 4, seed: int =
     rows = viewer_features(chats, gifts)
     for c in SEGMENT_FEATURES:
         rows = rows.withColumn(c, F.log1p(F.col(c)))
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -50,6 +50,23 @@ def test_payloads_encode_each_message_once(spark):
     assert packed._jdf.queryExecution().analyzed().toString().count("encode(") == 2  # plain text, and text by units
 
 
+def test_the_model_reads_the_chat_log_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        read.add(1)
+        return text
+
+    chats = chat_log(spark, [dict(user_id=f"u{i}") for i in range(40)])
+    chats = chats.withColumn("chat_text", F.udf(noted, "string")("chat_text"))
+    gifts = gift_log(spark, [dict(user_id=f"u{i}", now_time=str(DAY)) for i in range(0, 40, 2)])
+    scored = ML.gift_propensity(L.chat_events(chats).where("length(chat_text) > 0"), L.gift_events(gifts))
+    assert scored.count() == 40
+    once = read.value
+    scored.collect()
+    assert read.value == once
+
+
 def test_broadcasts_of_a_day_share_a_folder_of_the_store(spark, tmp_path):
     store = str(tmp_path / "store")
     starts = [str(DAY + i) for i in range(5)]
