@@ -171,17 +171,21 @@ def chat_line_dedup(raw: DataFrame) -> DataFrame:
 
     Two lines are the same delivery when all log fields are equal as text
     (NULL equal to NULL). One scan and one exchange: lines are grouped on all
-    fields, after copies within a task have been merged.
+    fields, after copies within a task have been merged. The fields that aren't
+    returned take part as one SHA-256 digest, so their text isn't moved.
     """
-    text_copies = raw.withColumns({"_raw_start": F.col("b_start_time"),
-                                   "_raw_now": F.col("chat_now")})
-    valid = classify_chat(text_copies).where(F.col("reason").isNull())
-    fields = [F.col("_raw_start") if f == "b_start_time" else
-              F.col("_raw_now") if f == "chat_now" else F.col(f) for f in CHAT_FIELDS]
-    first = F.min(F.struct("file_name", "line_no", "b_start_time", "chat_now"))
-    return (valid.groupBy(*fields).agg(first.alias("f"), F.count(F.lit(1)).cast("int").alias("copies"))
-            .select("f.file_name", "f.line_no", "bj_id", "f.b_start_time", "user_id", "user_nick",
-                    "chat_text", "f.chat_now", "copies"))
+    kept = ["bj_id", "user_id", "user_nick", "chat_text"]
+    # Each with its length, so that no two lists of values give the same text.
+    others = [F.coalesce(F.concat(F.octet_length(f).cast("string"), F.lit(":"), F.col(f)), F.lit("-"))
+              for f in CHAT_FIELDS if f not in kept]
+    valid = (classify_chat(raw.withColumn("_others", F.unhex(F.sha2(F.concat(*others), 256))))
+             .where(F.col("reason").isNull()))
+    # Equal digests mean equal texts of the two times, hence equal numbers.
+    first = F.min(F.struct("file_name", "line_no"))
+    return (valid.groupBy(*kept, "b_start_time", "chat_now", "_others")
+            .agg(first.alias("f"), F.count(F.lit(1)).cast("int").alias("copies"))
+            .select("f.file_name", "f.line_no", "bj_id", "b_start_time", "user_id", "user_nick",
+                    "chat_text", "chat_now", "copies"))
 
 
 def field_value_counts(raw: DataFrame, fields: list[str] = CHAT_FIELDS) -> DataFrame:

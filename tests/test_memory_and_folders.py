@@ -67,6 +67,15 @@ def test_the_model_reads_the_chat_log_once(spark):
     assert read.value == once
 
 
+def test_equal_deliveries_are_found_without_moving_all_fields(spark):
+    rows = [dict(version="1"), dict(version="1"), dict(version="2"), dict(version=None), dict(version=""), dict(version="-"),
+            dict(b_start_time="+1000000"), dict(bj_name="a", b_title="bc"), dict(bj_name="ab", b_title="c")]
+    found = A.chat_line_dedup(chat_log(spark, rows))
+    assert sorted((r.line_no, r.copies) for r in found.collect()) == [(1, 2)] + [(i, 1) for i in range(3, 10)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert all("b_title" not in line for line in plan.split("\n") if "Exchange" in line)
+
+
 def test_broadcasts_of_a_day_share_a_folder_of_the_store(spark, tmp_path):
     store = str(tmp_path / "store")
     starts = [str(DAY + i) for i in range(5)]
