@@ -6,6 +6,7 @@ from liveplex.operators import cells as C
 from liveplex.plans import jobs as J
 from liveplex.plans import queries as Q
 from liveplex.plans.reference_sql import NICK_INDEX, VALID_CHAT, VALID_GIFT, with_
+from tests.logs import chat_log
 from tests.oracle import compare
 
 NICK_INDEX_SQL = with_(VALID_CHAT, NICK_INDEX) + "SELECT * FROM nick_index"
@@ -83,6 +84,15 @@ def test_stored_lookup_prunes_and_ignores_unknown_names(spark, data_dir, tmp_pat
     assert J.lookup_nicks(spark, str(tmp_path), []).count() == 0
 
 
+def test_stored_lookup_keeps_the_broadcasts_of_a_day_together(spark, tmp_path):
+    rows = [{"b_start_time": str(start), "chat_now": str(start + second)} for start in [*range(1000, 9000, 1000), 90_000_000]
+            for second in (0, 5000)]
+    J.build_nick_store(spark, chat_log(spark, rows), str(tmp_path))
+    assert {p.name for p in (tmp_path / "chat/cells").glob("*=*")} == {"start_day=0", "start_day=1"}
+    found = J.lookup_nicks(spark, str(tmp_path), ["A"]).collect()
+    assert sorted(r.bStartTime for r in found) == [*range(1000, 9000, 1000), 90_000_000]
+
+
 def test_bucket_files_are_sorted(spark, data_dir, tmp_path):
     cells = Q.chat_cells(spark, f"{data_dir}/sf0.001", 5)
     C.cluster_cells(cells, 5).write.parquet(str(tmp_path / "b"))
