@@ -164,6 +164,14 @@ def test_audit_finds_what_the_stored_table_lacks(spark, tmp_path):
     assert tuple(got["c"])[2:] == (1, 0, None, None, None) and len(got) == 2
 
 
+def test_cells_kept_by_start_day_give_the_same_audit(spark, tmp_path):
+    log = chat_log(spark, [{"b_start_time": str(start)} for start in (-1, 5, 6, 86_400_000)])
+    by_day, by_family = (J.load_chat_cells(spark, log, str(tmp_path / part), 12, part=part) for part in ("start_day", "family"))
+    assert {p.name for p in (tmp_path / "start_day/cells").glob("*=*")} == {"start_day=-1", "start_day=0", "start_day=1"}
+    assert by_day.columns == by_family.columns and same(by_day, by_family)
+    assert same(*(ST.audit_cells(cells, L.chat_events(log)) for cells in (by_day, by_family)))
+
+
 def test_store_jobs_take_locations_as_arguments(spark, data_dir, tmp_path):
     store, base = str(tmp_path / "store"), f"{data_dir}/sf0.001"
     inputs = ["--store", store, "--chats", f"{base}/chat_log.parquet", "--gifts", f"{base}/gift_log.parquet"]
