@@ -37,7 +37,8 @@ from liveplex.functions.keys import key_parts, key_text_ms
 from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
 from liveplex.plans import tables as TB
-from liveplex.plans.incremental import epoch_day, lines_of
+from liveplex.plans.incremental import lines_of
+from liveplex.plans.tables import epoch_day
 from liveplex.session import ensure_checkpoint_dir
 from liveplex.sources import logs as L
 

@@ -10,8 +10,10 @@ from liveplex.operators import cells as C
 from liveplex.operators import nicknames as N
 from liveplex.plans import incremental as INC
 from liveplex.plans import queries as Q
+from liveplex.plans import tables as TB
 from liveplex.sources import logs as L
 from liveplex.streaming import logs as S
+from tests.logs import chat_log
 
 
 def _chat_line(i, nick="A", now=1_000_000, text="hi", user="u1"):
@@ -107,6 +109,17 @@ def test_index_upsert_keeps_ids_and_equals_full_build(spark, data_dir, tmp_path)
     assert all(ids[k] == v for k, v in before.items())
 
 
+def test_index_upsert_keeps_foreign_ids_and_stores_rows_once(spark, tmp_path):
+    root = str(tmp_path / "index")
+    old = N.nick_index(L.chat_events(chat_log(spark, [{}]))).withColumns({"id": F.lit("~given"), "start_day": INC.start_day()})
+    TB.insert_partitioned(old, f"{root}/index", ["start_day"])
+    INC.upsert_nick_index(spark, chat_log(spark, [{"chat_now": "2000000"}, {"user_id": "u2"}]), root)
+    rows = {r.userId: r for r in INC.read_index(spark, root).collect()}
+    assert rows["u1"].id == "~given" and (rows["u1"].nickChangeStartTime, rows["u1"].nickChangeEndTime) == (1000000, 2000000)
+    assert len(rows) == 2 and len(rows["u2"].id) == 64
+    assert {p.name for p in (tmp_path / "index").iterdir()} == {"index", "_loaded"}
+
+
 def test_cell_stream_survives_restart_and_late_lines(spark, tmp_path):
     landing, root, ckpt = str(tmp_path / "land"), str(tmp_path / "cells"), str(tmp_path / "ckpt")
     _write(f"{landing}/chat/chat_2026030201.c000.log",
