@@ -106,10 +106,15 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return spark.createDataFrame([], ALL[name].schema) if rows is None else rows
 
 
+def _dealt(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows dealt out in ranges. Grouping them by all of ``order``, or more, then needs no other shuffle."""
+    return rows.repartitionByRange(TB.write_parallelism(rows), *order)
+
+
 def _write(rows: DataFrame, store: str, name: str, overwrite: str) -> None:
+    """Write rows that are already dealt out, so that each task holds few partitions of the table."""
     table = ALL[name]
-    (rows.select(*table.schema.names)
-     .repartitionByRange(TB.write_parallelism(rows), *table.order).sortWithinPartitions(*table.order)
+    (rows.select(*table.schema.names).sortWithinPartitions(*table.order)
      .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
      .partitionBy(table.part).parquet(f"{store}/{name}"))
 
@@ -134,7 +139,10 @@ def _note(spark: SparkSession, store: str, change: str, state: str, tables: list
 
 
 def stage(spark: SparkSession, store: str, parts: dict[str, tuple[DataFrame, DataFrame]]) -> str:
-    """Write a change aside: for each table its new rows and the partitions that these replace."""
+    """Write a change aside: for each table its new rows and the partitions that these replace.
+
+    Rows come dealt out in ranges and are put in place as they lie, without another shuffle.
+    """
     change = uuid4().hex
 
     def write(name: str) -> None:
@@ -193,13 +201,17 @@ def _settings(spark: SparkSession, store: str) -> tuple[int, str]:
     return tuple(found.first()) if found is not None else (1, "UTC")
 
 
-def _chat_tables(events: DataFrame, buckets: int, tz: str) -> dict[str, DataFrame]:
-    return {"chat_cells": C.chat_cells(events, buckets, tz, with_places=True).withColumn("start_day", epoch_day("family")),
+def _chat_tables(events: DataFrame, buckets: int, tz: str, deal: bool = False) -> dict[str, DataFrame]:
+    """Rows of both tables; with ``deal``, cells are dealt out by broadcast, ready to be written."""
+    lines = _dealt(events, "b_start_time", "bj_id", "chat_now", "user_id") if deal else events
+    return {"chat_cells": C.chat_cells(lines, buckets, tz, with_places=True).withColumn("start_day", epoch_day("family")),
             "nick_index": N.nick_index(events).withColumn("start_day", epoch_day("bStartTime"))}
 
 
-def _gift_tables(events: DataFrame, buckets: int, tz: str) -> dict[str, DataFrame]:
-    return {"gift_cells": C.gift_cells(events, buckets, tz, with_place=True).withColumn("start_day", epoch_day("family")),
+def _gift_tables(events: DataFrame, buckets: int, tz: str, deal: bool = False) -> dict[str, DataFrame]:
+    """As :func:`_chat_tables`, for gifts."""
+    lines = _dealt(events, "b_start_time", "bj_id", "now_time", "user_id") if deal else events
+    return {"gift_cells": C.gift_cells(lines, buckets, tz, with_place=True).withColumn("start_day", epoch_day("family")),
             "gift_sender_index": N.gift_sender_index(events).withColumn("start_day", epoch_day("bStartTime"))}
 
 
@@ -224,8 +236,10 @@ def rebuild(spark: SparkSession, store: str, chats: DataFrame, gifts: DataFrame,
     finish_changes(spark, store)
     (spark.createDataFrame([(buckets, tz)], "buckets int, tz string").coalesce(1)
      .write.mode("overwrite").parquet(f"{store}/settings"))
-    new = (_chat_tables(L.chat_events(chats), buckets, tz) | _gift_tables(L.gift_events(gifts), buckets, tz)
-           | _upkeep(chats, gifts, "first"))
+    cells = ("chat_cells", "gift_cells")
+    new = (_chat_tables(L.chat_events(chats), buckets, tz, deal=True)
+           | _gift_tables(L.gift_events(gifts), buckets, tz, deal=True) | _upkeep(chats, gifts, "first"))
+    new = {name: rows if name in cells else _dealt(rows, *ALL[name].order) for name, rows in new.items()}
     _at_once(lambda name: _write(new[name], store, name, "static"), new)
     return contents(spark, store)
 
@@ -253,8 +267,8 @@ def _merged(spark: SparkSession, store: str, new: dict[str, DataFrame],
     for name, rows in new.items():
         # Each day is a folder, so their list is short. Rows dealt out by day would crowd in few tasks.
         kept = read_table(spark, store, name).join(F.broadcast(touched), "start_day", "left_semi")
-        merged = MERGES[name](kept.unionByName(rows))
-        start = "family" if "family" in merged.columns else "bStartTime"
+        start, *others = ("family", "key", "qualifier") if "family" in rows.columns else ("bStartTime", "userNick", "userId")
+        merged = MERGES[name](_dealt(kept.unionByName(rows), start, *others))
         parts[name] = (merged.withColumn("start_day", epoch_day(start)), touched)
     return parts
 
@@ -275,7 +289,7 @@ def update(spark: SparkSession, store: str, chats: DataFrame, gifts: DataFrame)
     counts = {kind: rows.select("file_name").distinct().count() for kind, rows in new.items()}
     if any(counts.values()):
         chat_events, gift_events = L.chat_events(new["chat"]), L.gift_events(new["gift"])
-        own = {name: (rows, rows) for name, rows in _upkeep(new["chat"], new["gift"], uuid4().hex).items()}
+        own = {name: (_dealt(rows, *ALL[name].order), rows) for name, rows in _upkeep(new["chat"], new["gift"], uuid4().hex).items()}
         replace_partitions(spark, store, own
                            | _merged(spark, store, _chat_tables(chat_events, buckets, tz), chat_events)
                            | _merged(spark, store, _gift_tables(gift_events, buckets, tz), gift_events))
@@ -310,7 +324,7 @@ def replay_quarantine(spark: SparkSession, store: str) -> DataFrame:
         left = (lines.where(F.col("reason").isNotNull())
                 .join(F.broadcast(repaired.select("run").distinct()), "run", "left_semi").select("text.*"))
         parts = _merged(spark, store, _chat_tables(events, *_settings(spark, store)), events)
-        replace_partitions(spark, store, parts | {"chat_quarantine": (left, repaired)})
+        replace_partitions(spark, store, parts | {"chat_quarantine": (_dealt(left, *ALL["chat_quarantine"].order), repaired)})
     return events
 
 
@@ -334,7 +348,7 @@ def erase_viewers(spark: SparkSession, store: str, viewers: DataFrame) -> DataFr
         erased[name] = hits.agg(F.sum("count")).first()[0] or 0
         if erased[name]:
             left = rows.join(F.broadcast(hits.select(table.part)), table.part, "left_semi").join(gone, same, "left_anti")
-            parts[name] = (left, hits)
+            parts[name] = (_dealt(left, *table.order), hits)
     if parts:
         replace_partitions(spark, store, parts)
     after = dict(contents(spark, store).collect())

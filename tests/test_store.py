@@ -1,6 +1,7 @@
 """The store of all tables: loads, updates, repairs, erasures and stopped runs (small rows made up by the tests)."""
 
 import glob
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +65,21 @@ def test_updates_equal_a_rebuild(spark, data_dir, tmp_path):
     assert same(ST.read_table(spark, whole, "chat_quarantine").drop("run"), ST.read_table(spark, grown, "chat_quarantine").drop("run"))
 
 
+def shuffles(rows):
+    """Shuffles of whole rows, by range and by hash; not those of the short list of days."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange rangepartitioning("), len(re.findall(r"Exchange hashpartitioning\((?!start_day)", plan))
+
+
+def test_rows_are_shuffled_once_on_their_way_into_the_store(spark, tmp_path):
+    chats, gifts = L.chat_events(chat_log(spark, [{}])), L.gift_events(gift_log(spark, [{}]))
+    assert shuffles(ST._chat_tables(chats, 1, "UTC", deal=True)["chat_cells"]) == (1, 0)
+    assert shuffles(ST._gift_tables(gifts, 1, "UTC", deal=True)["gift_cells"]) == (1, 0)
+    stored = {name: ST.read_table(spark, str(tmp_path), name) for name in ST.TABLES}
+    for name, (merged, _) in ST._merged(spark, str(tmp_path), stored, chats).items():
+        assert shuffles(merged) == (1, 0), name
+
+
 def test_late_lines_take_their_place(spark, tmp_path):
     store = str(tmp_path / "store")
     line = lambda file, text: dict(file_name=file, chat_text=text)
